@@ -81,47 +81,53 @@ def explode_list_items(clean: DataFrame, columns=LIST_COLUMNS) -> DataFrame:
 # --- dimensions -----------------------------------------------------------
 
 
-def dim_study_type(clean: DataFrame, mode: str = WIDE) -> DataFrame:
-    """Distinct non-NULL study-type labels, as written, keyed."""
-    names = clean.where(F.col("study_type").isNotNull()).select(F.col("study_type").alias("study_type_name")).distinct()
-    return names.select(text_key("study_type_name", mode).alias("study_type_id"), "study_type_name")
+def dim_study_type(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
+    """Distinct non-NULL study-type labels, as written, keyed.
+
+    ``by`` names grouping columns (such as ``file_id``) that are kept in front:
+    the dimension is then built for each group on its own, in the same pass.
+    """
+    rows = clean.where(F.col("study_type").isNotNull())
+    names = rows.select(*by, F.col("study_type").alias("study_type_name")).distinct()
+    return names.select(*by, text_key("study_type_name", mode).alias("study_type_id"), "study_type_name")
 
 
-def dim_phase(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def dim_phase(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct non-NULL phase labels, combined phases kept whole, keyed."""
-    names = clean.where(F.col("phases").isNotNull()).select(F.col("phases").alias("phase_name")).distinct()
-    return names.select(text_key("phase_name", mode).alias("phase_id"), "phase_name")
+    rows = clean.where(F.col("phases").isNotNull())
+    names = rows.select(*by, F.col("phases").alias("phase_name")).distinct()
+    return names.select(*by, text_key("phase_name", mode).alias("phase_id"), "phase_name")
 
 
-def condition_map(clean: DataFrame) -> DataFrame:
+def condition_map(clean: DataFrame, by: tuple = ()) -> DataFrame:
     """Each distinct condition item with its canonical condition."""
-    items = explode_list(clean, "conditions", "source_condition", keep=()).distinct()
-    return items.select("source_condition", canonical_condition("source_condition").alias("condition"))
+    items = explode_list(clean, "conditions", "source_condition", keep=by).distinct()
+    return items.select(*by, "source_condition", canonical_condition("source_condition").alias("condition"))
 
 
-def dim_condition(cmap: DataFrame, mode: str = WIDE) -> DataFrame:
+def dim_condition(cmap: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct canonical conditions of a condition map, keyed."""
-    names = cmap.select(F.col("condition").alias("condition_name")).distinct()
-    return names.select(text_key("condition_name", mode).alias("condition_id"), "condition_name")
+    names = cmap.select(*by, F.col("condition").alias("condition_name")).distinct()
+    return names.select(*by, text_key("condition_name", mode).alias("condition_id"), "condition_name")
 
 
-def dim_intervention(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def dim_intervention(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct intervention categories (text before the first colon), keyed."""
-    items = explode_list(clean, "interventions", keep=())
-    names = items.select(item_category("item").alias("intervention_name")).distinct()
-    return names.select(text_key("intervention_name", mode).alias("intervention_id"), "intervention_name")
+    items = explode_list(clean, "interventions", keep=by)
+    names = items.select(*by, item_category("item").alias("intervention_name")).distinct()
+    return names.select(*by, text_key("intervention_name", mode).alias("intervention_id"), "intervention_name")
 
 
-def dim_country(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def dim_country(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct countries of all site addresses, NULL included, keyed.
 
     The NULL country of an empty item is keyed as ``''``, so it shares its id
     with a real ``''`` country; the quality checks report both.
     """
-    items = explode_list(clean, "locations", keep=())
-    names = items.select(item_country("item").alias("country_name")).distinct()
+    items = explode_list(clean, "locations", keep=by)
+    names = items.select(*by, item_country("item").alias("country_name")).distinct()
     key = text_key(F.coalesce(F.col("country_name"), F.lit("")), mode)
-    return names.select(key.alias("country_id"), "country_name")
+    return names.select(*by, key.alias("country_id"), "country_name")
 
 
 # --- fact -------------------------------------------------------------------
@@ -144,48 +150,51 @@ def trial_columns(clean: DataFrame, mode: str = WIDE, strict: bool = True) -> li
     return [exprs[c] for c in FACT_COLUMNS]
 
 
-def fact_trial(clean: DataFrame, mode: str = WIDE, strict: bool = True) -> DataFrame:
+def fact_trial(clean: DataFrame, mode: str = WIDE, strict: bool = True, by: tuple = ()) -> DataFrame:
     """One typed, keyed row per export row; repeats and re-deliveries kept."""
-    return clean.select(*trial_columns(clean, mode, strict))
+    return clean.select(*by, *trial_columns(clean, mode, strict))
 
 
 # --- link tables --------------------------------------------------------------
 
 
-def _link(pairs: DataFrame, right_id: str, link_id: str, mode: str) -> DataFrame:
+def _link(pairs: DataFrame, right_id: str, link_id: str, mode: str, by: tuple) -> DataFrame:
     distinct = pairs.distinct()
-    return distinct.select(pair_key("trial_id", right_id, mode).alias(link_id), "trial_id", right_id)
+    return distinct.select(*by, pair_key("trial_id", right_id, mode).alias(link_id), "trial_id", right_id)
 
 
-def bridge_trial_condition(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def bridge_trial_condition(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct (trial, canonical condition) pairs with their pair key."""
-    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "conditions")
+    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "conditions", keep=(*by, "nct_number"))
     pairs = items.select(
+        *by,
         text_key("nct_number", mode).alias("trial_id"),
         text_key(canonical_condition("item"), mode).alias("condition_id"),
     )
-    return _link(pairs, "condition_id", "trial_condition_id", mode)
+    return _link(pairs, "condition_id", "trial_condition_id", mode, by)
 
 
-def bridge_trial_intervention(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def bridge_trial_intervention(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct (trial, intervention category) pairs with their pair key."""
-    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "interventions")
+    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "interventions", keep=(*by, "nct_number"))
     pairs = items.select(
+        *by,
         text_key("nct_number", mode).alias("trial_id"),
         text_key(item_category("item"), mode).alias("intervention_id"),
     )
-    return _link(pairs, "intervention_id", "trial_intervention_id", mode)
+    return _link(pairs, "intervention_id", "trial_intervention_id", mode, by)
 
 
-def bridge_trial_country(clean: DataFrame, mode: str = WIDE) -> DataFrame:
+def bridge_trial_country(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> DataFrame:
     """Distinct (trial, country) pairs; empty site items give no row."""
-    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "locations")
+    items = explode_list(clean.where(F.col("nct_number").isNotNull()), "locations", keep=(*by, "nct_number"))
     country = item_country("item")
     pairs = items.where(country.isNotNull()).select(
+        *by,
         text_key("nct_number", mode).alias("trial_id"),
         text_key(country, mode).alias("country_id"),
     )
-    return _link(pairs, "country_id", "trial_country_id", mode)
+    return _link(pairs, "country_id", "trial_country_id", mode, by)
 
 
 # --- the whole staged model ---------------------------------------------------
@@ -210,20 +219,24 @@ STAGING_NAMES = OrderedDict(
 MODEL_TABLES = tuple(t for t in STAGING_NAMES if t != "condition_map")
 
 
-def staged_model(clean: DataFrame, mode: str = WIDE) -> "OrderedDict[str, DataFrame]":
-    """All ten staged tables of one cleaned export, by model table name."""
-    cmap = condition_map(clean)
+def staged_model(clean: DataFrame, mode: str = WIDE, by: tuple = ()) -> "OrderedDict[str, DataFrame]":
+    """All ten staged tables of one cleaned export, by model table name.
+
+    With ``by`` (for example ``("file_id",)``) every table is built for each
+    group separately, in the same pass, and carries the grouping columns.
+    """
+    cmap = condition_map(clean, by)
     return OrderedDict(
         [
-            ("study_type", dim_study_type(clean, mode)),
-            ("phase", dim_phase(clean, mode)),
+            ("study_type", dim_study_type(clean, mode, by)),
+            ("phase", dim_phase(clean, mode, by)),
             ("condition_map", cmap),
-            ("condition", dim_condition(cmap, mode)),
-            ("intervention", dim_intervention(clean, mode)),
-            ("country", dim_country(clean, mode)),
-            ("trial", fact_trial(clean, mode)),
-            ("trial_condition", bridge_trial_condition(clean, mode)),
-            ("trial_intervention", bridge_trial_intervention(clean, mode)),
-            ("trial_country", bridge_trial_country(clean, mode)),
+            ("condition", dim_condition(cmap, mode, by)),
+            ("intervention", dim_intervention(clean, mode, by)),
+            ("country", dim_country(clean, mode, by)),
+            ("trial", fact_trial(clean, mode, by=by)),
+            ("trial_condition", bridge_trial_condition(clean, mode, by)),
+            ("trial_intervention", bridge_trial_intervention(clean, mode, by)),
+            ("trial_country", bridge_trial_country(clean, mode, by)),
         ]
     )
