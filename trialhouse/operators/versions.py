@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.keys import WIDE
 from trialhouse.operators.model import FACT_COLUMNS, trial_columns
 
@@ -67,3 +68,77 @@ def latest_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = Fals
     versions = trial_versions(clean, mode, with_labels)
     w = Window.partitionBy("nct_number").orderBy(*newest_first())
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def newest_per_trial(versions: DataFrame, prefer: str | None = None) -> DataFrame:
+    """Keep each registry number's newest row; ``prefer`` breaks exact ties (lower wins)."""
+    order = newest_first() + ([F.col(prefer).asc()] if prefer else [])
+    w = Window.partitionBy("nct_number").orderBy(*order)
+    return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def merge_newer_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge a delivery's versions into a current-trials table.
+
+    New registry numbers are inserted; an existing row is replaced only by a
+    strictly newer incoming row.  Rows of registry numbers the delivery does
+    not mention pass through untouched, so only touched trials are shuffled
+    for the comparison.
+    """
+    touched = incoming.select("nct_number").distinct()
+    untouched = current.join(touched, "nct_number", "left_anti")
+    contenders = current.join(touched, "nct_number", "left_semi").withColumn("_src", F.lit(0)).unionByName(
+        incoming.withColumn("_src", F.lit(1))
+    )
+    return untouched.unionByName(newest_per_trial(contenders, prefer="_src").drop("_src"))
+
+
+# --- version history ------------------------------------------------------------
+
+HISTORY_KEYS = ("nct_number", "file_id", "landed_at", "last_update_posted_at")
+
+
+def delivery_versions(clean: DataFrame) -> DataFrame:
+    """One version per (registry number, delivery): the delivery's newest record of it.
+
+    Identical repeats within a delivery collapse into one version.
+    """
+    rows = clean.where(F.col("nct_number").isNotNull()).select(
+        "nct_number", "file_id", "landed_at",
+        parse_registry_date("last_update_posted").alias("last_update_posted_at"),
+    )
+    w = Window.partitionBy("nct_number", "file_id").orderBy(F.col("last_update_posted_at").desc_nulls_last())
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def number_versions(versions: DataFrame) -> DataFrame:
+    """Version numbers and validity intervals of each trial's versions.
+
+    Versions are ordered by update stamp (NULL first), landing time, file id;
+    a version is valid from its stamp to the next version's stamp.
+    """
+    w = Window.partitionBy("nct_number").orderBy(
+        F.col("last_update_posted_at").asc_nulls_first(), F.col("landed_at"), F.col("file_id")
+    )
+    last = Window.partitionBy("nct_number")
+    return versions.select(
+        *HISTORY_KEYS,
+        F.row_number().over(w).alias("version_no"),
+        F.col("last_update_posted_at").alias("valid_from"),
+        F.lead("last_update_posted_at").over(w).alias("valid_to"),
+        (F.row_number().over(w) == F.count(F.lit(1)).over(last)).alias("is_current"),
+    )
+
+
+def apply_delivery_to_history(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add a delivery's versions to a history table and close superseded ones.
+
+    Only trials the delivery mentions are renumbered; a late delivery with
+    older records inserts its versions in the middle of their history.
+    """
+    touched = incoming.select("nct_number").distinct()
+    untouched = history.join(touched, "nct_number", "left_anti")
+    affected = history.join(touched, "nct_number", "left_semi").select(*HISTORY_KEYS).unionByName(
+        incoming.select(*HISTORY_KEYS)
+    )
+    return untouched.unionByName(number_versions(affected))
