@@ -11,6 +11,7 @@ from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.keys import INT31, WIDE, text_key
 from trialhouse.functions.lists import item_category, item_country, list_items, strip_spaces
 from trialhouse.functions.numbers import DECIMAL_NUMBER, INTEGER_NUMBER
+from trialhouse.functions.privacy import personal_matches, redact_text
 from trialhouse.operators.joins import broadcast_if_small
 
 BOOLEAN_TEXTS = ("true", "True", "TRUE", "false", "False", "FALSE")
@@ -180,3 +181,17 @@ def split_quarantine(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     fit = tagged.where(F.size("_reasons") == 0).drop("_reasons")
     bad = tagged.where(F.size("_reasons") > 0).select("file_id", "nct_number", F.col("_reasons").alias("reasons"))
     return fit, bad
+
+
+def redact_personal_data(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Mask personal values in the text columns; count them per row.
+
+    Every text column (or the given ones) is rewritten in one projection;
+    ``redacted_values`` tells how many values each row had masked.
+    """
+    text_cols = columns or [f.name for f in clean.schema.fields if isinstance(f.dataType, StringType)]
+    found = None
+    for c in text_cols:
+        found = personal_matches(c) if found is None else found + personal_matches(c)
+    out = [redact_text(c).alias(c) if c in text_cols else F.col(c) for c in clean.columns]
+    return clean.select(*out, (found if found is not None else F.lit(0)).cast("int").alias("redacted_values"))

@@ -20,6 +20,9 @@ from trialhouse.operators.cleaning import (
     key_collisions,
     standardize_conditions_with_synonyms,
 )
+from trialhouse.operators.cleaning import (
+    redact_personal_data as redact_text_columns,
+)
 from trialhouse.plans.common import load_clean_export
 from trialhouse.sources.tables import read_export, read_synonyms
 
@@ -142,3 +145,8 @@ def condition_synonym_standardization(spark: SparkSession, source_dir: str) -> D
     """Condition items standardized with the curated synonyms, else the built-in rules."""
     cmap = model.condition_map(load_clean_export(spark, source_dir))
     return standardize_conditions_with_synonyms(cmap, read_synonyms(spark, source_dir))
+
+
+def redact_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export with e-mail addresses, phone numbers and titled names masked."""
+    return redact_text_columns(load_clean_export(spark, source_dir))
