@@ -37,46 +37,52 @@ MONTH_NAMES = (
 )
 
 # Guards, in the order they are tried.  \z anchors at the very end, since
-# Java's $ would also accept a trailing line break.
-DAY_COMMA_YEAR_GUARD = r"\d{1,2},\s*\d{4}"
-MONTH_YEAR_GUARD = r"^[A-Za-z]+ \d{4}\z"
-MONTH_YEAR_DAY_GUARD = r"^[A-Za-z]+ \d{4} \d{1,2}\z"
+# Java's $ would also accept a trailing line break.  Backslashes are doubled
+# because the patterns travel inside Spark SQL string literals.
+DAY_COMMA_YEAR_GUARD = r"\\d{1,2},\\s*\\d{4}"
+MONTH_YEAR_GUARD = r"^[A-Za-z]+ \\d{4}\\z"
+MONTH_YEAR_DAY_GUARD = r"^[A-Za-z]+ \\d{4} \\d{1,2}\\z"
 
 # How each layout splits into its parts once its guard matched.
-_DAY_COMMA_YEAR_PARTS = r"^\s*([A-Za-z]+)\s+(\d{1,2}),\s*(\d{4})\s*\z"
-_MONTH_YEAR_PARTS = r"^([A-Za-z]+) (\d{4})\z"
-_MONTH_YEAR_DAY_PARTS = r"^([A-Za-z]+) (\d{4}) (\d{1,2})\z"
+_DAY_COMMA_YEAR_PARTS = r"^\\s*([A-Za-z]+)\\s+(\\d{1,2}),\\s*(\\d{4})\\s*\\z"
+_MONTH_YEAR_PARTS = r"^([A-Za-z]+) (\\d{4})\\z"
+_MONTH_YEAR_DAY_PARTS = r"^([A-Za-z]+) (\\d{4}) (\\d{1,2})\\z"
 
 
-def _month_number(name: Column) -> Column:
-    """1-12 for a full month name in any case, 0 otherwise."""
-    return F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(name))
-
-
-def _assemble(text: Column, pattern: str, month_idx: int, day_idx: int | None, year_idx: int) -> Column:
-    month = _month_number(F.regexp_extract(text, pattern, month_idx))
-    day = F.regexp_extract(text, pattern, day_idx) if day_idx else F.lit("1")
-    year = F.regexp_extract(text, pattern, year_idx)
-    iso = F.concat_ws("-", year, month.cast("string"), day)
+def _parts_sql(text: str, pattern: str, month_idx: int, day_idx: int | None, year_idx: int) -> str:
+    months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
+    month = f"array_position(array({months}), lower(regexp_extract({text}, '{pattern}', {month_idx})))"
+    day = f"regexp_extract({text}, '{pattern}', {day_idx})" if day_idx else "'1'"
+    year = f"regexp_extract({text}, '{pattern}', {year_idx})"
     # try_to_date gives NULL for a month of 0, an empty part or an impossible day
-    return F.try_to_date(iso, "y-M-d")
+    return f"try_to_date(concat_ws('-', {year}, CAST({month} AS STRING), {day}), 'y-M-d')"
 
 
-def parse_registry_date(col: Column | str, strict: bool = True) -> Column:
-    """Date of a registry date text, NULL if it follows none of the layouts."""
-    text = F.col(col) if isinstance(col, str) else col
-    first = _assemble(text, _DAY_COMMA_YEAR_PARTS, 1, 2, 3)
-    second = _assemble(text, _MONTH_YEAR_PARTS, 1, None, 2)
-    third = _assemble(text, _MONTH_YEAR_DAY_PARTS, 1, 3, 2)
+def registry_date_sql(text: str, strict: bool = True) -> str:
+    """Spark SQL expression reading the registry date held by the SQL expression ``text``."""
 
-    def checked(parsed: Column) -> Column:
+    def checked(parsed: str) -> str:
         if not strict:
             return parsed
-        message = F.concat(F.lit("registry date names no calendar day: "), text)
-        return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
-
+        return (
+            f"CASE WHEN {parsed} IS NULL THEN "
+            f"raise_error(concat('registry date names no calendar day: ', {text})) ELSE {parsed} END"
+        )
+
+    first = checked(_parts_sql(text, _DAY_COMMA_YEAR_PARTS, 1, 2, 3))
+    second = checked(_parts_sql(text, _MONTH_YEAR_PARTS, 1, None, 2))
+    third = checked(_parts_sql(text, _MONTH_YEAR_DAY_PARTS, 1, 3, 2))
     return (
-        F.when(text.rlike(DAY_COMMA_YEAR_GUARD), checked(first))
-        .when(text.rlike(MONTH_YEAR_GUARD), checked(second))
-        .when(text.rlike(MONTH_YEAR_DAY_GUARD), checked(third))
+        f"CASE WHEN {text} RLIKE '{DAY_COMMA_YEAR_GUARD}' THEN {first} "
+        f"WHEN {text} RLIKE '{MONTH_YEAR_GUARD}' THEN {second} "
+        f"WHEN {text} RLIKE '{MONTH_YEAR_DAY_GUARD}' THEN {third} END"
     )
+
+
+def parse_registry_date(col: str, strict: bool = True) -> Column:
+    """Date of the registry date text in column ``col``; NULL if it follows no layout.
+
+    The expression goes to Spark as SQL text: one call builds the whole
+    decision tree, however many layouts and parts it holds.
+    """
+    return F.expr(registry_date_sql(f"`{col}`", strict))

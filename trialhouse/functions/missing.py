@@ -31,22 +31,33 @@ MISSING_MARKERS = (
 )
 
 
+def sql_text_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _marker_list(markers) -> str:
+    return ", ".join(sql_text_literal(m) for m in markers)
+
+
 def null_if_marker(col: Column | str, markers=MISSING_MARKERS) -> Column:
     """The value, or NULL when it is exactly one of the missing markers."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*markers), c)
+    if isinstance(col, str):
+        return F.expr(f"CASE WHEN `{col}` IN ({_marker_list(markers)}) THEN NULL ELSE `{col}` END")
+    return F.when(~col.isin(*markers), col)
 
 
 def normalize_nulls(df: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
     """Replace missing markers by NULL in every string column, in one projection.
 
     Column names, order and types are kept; non-string columns pass through.
+    The projection is handed over as SQL text, one expression per column.
     """
-    return df.select(
-        [
-            null_if_marker(F.col(f.name), markers).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    listed = _marker_list(markers)
+    exprs = [
+        f"CASE WHEN `{f.name}` IN ({listed}) THEN NULL ELSE `{f.name}` END AS `{f.name}`"
+        if isinstance(f.dataType, StringType)
+        else f"`{f.name}`"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)

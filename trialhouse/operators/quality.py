@@ -16,6 +16,7 @@ side by side and every check is evaluated per group in the same pass.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -241,66 +242,90 @@ def new_row_measures(prod: dict[str, DataFrame], new: dict[str, DataFrame]) -> D
     NOT NULL column; ``orphan_rows`` of each foreign key.
 
     New rows are staged rows whose id is not yet published, so their ids
-    cannot meet a published id; only ``nct_number`` is compared with the
-    published values equal to a new one.  All unique columns are counted in
-    one shuffle (a union of tagged values), all foreign keys are resolved in a
-    second one (child and parent values tagged by relationship), and the whole
-    result is one job.
+    cannot meet a published id; only ``nct_number`` is compared with
+    published values.  Published rows enter only through semi-joins with the
+    new values, so production is read column-pruned and never shuffled whole.
+    All unique columns are counted in one shuffle, all foreign keys resolved
+    in another, and the statement is analysed once as Spark SQL.
     """
-    tagged_values = []
-    for table, column in UNIQUE_COLUMNS:
-        df = _with_matching(prod["trial"], new["trial"], column) if column == "nct_number" else new[table]
-        tagged_values.append(df.select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("v")))
-    value_counts = _union(tagged_values).groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    unique_parts = value_counts.groupBy("table_name", "column_name").agg(
-        F.count_if(F.col("v").isNotNull() & (F.col("n") > 1)).alias("repeated_values"),
-        F.sum(F.when(F.col("v").isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)).alias("key_rows"),
-    ).select("table_name", "column_name", F.inline(F.array(
-        F.struct(F.lit("repeated_values").alias("measure"), F.col("repeated_values").cast("bigint").alias("value")),
-        F.struct(F.lit("key_rows").alias("measure"), F.col("key_rows").cast("bigint").alias("value")),
-    )))
-
+    spark = new["trial"].sparkSession
+    tag = uuid.uuid4().hex[:12]
+    views = {}
+    for side, tables in (("prod", prod), ("new", new)):
+        for table, df in tables.items():
+            views[(side, table)] = f"q_{tag}_{side}_{table}"
+            df.createOrReplaceTempView(views[(side, table)])
+
+    def v(side: str, table: str) -> str:
+        return views[(side, table)]
+
+    unique_values = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS STRING) AS v FROM {v('new', t)}"
+        for t, c in UNIQUE_COLUMNS
+    ]
+    unique_values.append(
+        f"SELECT 'trial', 'nct_number', p.nct_number FROM {v('prod', 'trial')} p "
+        f"LEFT SEMI JOIN {v('new', 'trial')} n ON p.nct_number = n.nct_number"
+    )
     links = []
     for child, column, parent, parent_column in RELATIONSHIPS:
-        name = F.lit(f"{child}.{column}").alias("fk")
-        links.append(new[child].where(F.col(column).isNotNull()).select(
-            name, F.col(column).alias("v"), F.lit(1).alias("child"), F.lit(False).alias("parent")))
-        for side in (prod[parent], new[parent]):
-            links.append(side.select(name, F.col(parent_column).alias("v"), F.lit(0).alias("child"),
-                                     F.lit(True).alias("parent")))
-    per_value = _union(links).groupBy("fk", "v").agg(
-        F.sum("child").alias("child_rows"), F.bool_or("parent").alias("has_parent"))
-    orphan_parts = per_value.groupBy("fk").agg(
-        F.sum(F.when(~F.col("has_parent"), F.col("child_rows")).otherwise(0)).cast("bigint").alias("value")
-    ).select(
-        F.split("fk", "[.]")[0].alias("table_name"), F.split("fk", "[.]")[1].alias("column_name"),
-        F.lit("orphan_rows").alias("measure"), "value")
-    # a column or relationship without any row has no group above: start every
-    # measure at zero and keep the largest value
-    defaults = [(t, c, m, 0) for t, c in UNIQUE_COLUMNS for m in ("repeated_values", "key_rows")]
-    defaults += [(child, column, "orphan_rows", 0) for child, column, _, _ in RELATIONSHIPS]
-    orphan_defaults = new["trial"].sparkSession.createDataFrame(
-        defaults, "table_name string, column_name string, measure string, value bigint")
-
+        fk = f"'{child}.{column}'"
+        links.append(f"SELECT {fk} AS fk, {column} AS v, 1 AS child, false AS parent "
+                     f"FROM {v('new', child)} WHERE {column} IS NOT NULL")
+        links.append(f"SELECT {fk}, {parent_column}, 0, true FROM {v('new', parent)}")
+        links.append(f"SELECT {fk}, p.{parent_column}, 0, true FROM {v('prod', parent)} p "
+                     f"LEFT SEMI JOIN {v('new', child)} c ON p.{parent_column} = c.{column}")
     null_columns: dict[str, list[str]] = {}
-    for table, column in set(NOT_NULL_COLUMNS) | set(CONSTRAINT_NOT_NULL_COLUMNS):
+    for table, column in sorted(set(NOT_NULL_COLUMNS) | set(CONSTRAINT_NOT_NULL_COLUMNS)):
         null_columns.setdefault(table, []).append(column)
-    null_parts = []
-    for table, df in new.items():
-        cols = sorted(null_columns.get(table, []))
-        row = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in cols])
-        entries = [F.struct(F.lit("").alias("column_name"), F.lit("rows").alias("measure"), F.col("rows").alias("value"))]
-        entries += [
-            F.struct(F.lit(c).alias("column_name"), F.lit("null_rows").alias("measure"), F.col(f"null__{c}").alias("value"))
-            for c in cols
+    per_table = []
+    for table in TABLE_IDS:
+        entries = [f"'', 'rows', count(1)"] + [
+            f"'{c}', 'null_rows', count_if({c} IS NULL)" for c in null_columns.get(table, [])
         ]
-        null_parts.append(row.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries))))
-
-    parts = [unique_parts, orphan_parts, orphan_defaults, *null_parts]
-    out = _union([p.select("table_name", "column_name", "measure", F.col("value").cast("bigint")) for p in parts])
-    return out.groupBy("table_name", "column_name", "measure").agg(F.max("value").alias("value"))
+        stack = ", ".join(entries)
+        per_table.append(
+            f"SELECT '{table}' AS table_name, stack({len(entries)}, {stack}) AS (column_name, measure, value) "
+            f"FROM {v('new', table)}"
+        )
+    defaults = [f"SELECT '{t}', '{c}', '{m}', 0L" for t, c in UNIQUE_COLUMNS for m in ("repeated_values", "key_rows")]
+    defaults += [f"SELECT '{ch}', '{c}', 'orphan_rows', 0L" for ch, c, _, _ in RELATIONSHIPS]
+    nl = "\n        UNION ALL "
+    sql = f"""
+    WITH unique_values AS (
+        {nl.join(unique_values)}
+    ),
+    value_counts AS (
+        SELECT table_name, column_name, v, count(1) AS n FROM unique_values GROUP BY table_name, column_name, v
+    ),
+    uniques AS (
+        SELECT table_name, column_name,
+            count_if(v IS NOT NULL AND n > 1) AS repeated_values,
+            sum(CASE WHEN v IS NULL OR n > 1 THEN n ELSE 0 END) AS key_rows
+        FROM value_counts GROUP BY table_name, column_name
+    ),
+    links AS (
+        {nl.join(links)}
+    ),
+    per_value AS (
+        SELECT fk, v, sum(child) AS child_rows, bool_or(parent) AS has_parent FROM links GROUP BY fk, v
+    ),
+    orphans AS (
+        SELECT split(fk, '[.]')[0] AS table_name, split(fk, '[.]')[1] AS column_name,
+            sum(CASE WHEN has_parent THEN 0 ELSE child_rows END) AS orphan_rows
+        FROM per_value GROUP BY fk
+    ),
+    measures AS (
+        SELECT table_name, column_name, 'repeated_values' AS measure, repeated_values AS value FROM uniques
+        UNION ALL SELECT table_name, column_name, 'key_rows', key_rows FROM uniques
+        UNION ALL SELECT table_name, column_name, 'orphan_rows', orphan_rows FROM orphans
+        UNION ALL {nl.join(per_table)}
+        UNION ALL {nl.join(defaults)}
+    )
+    SELECT table_name, column_name, measure, CAST(max(value) AS BIGINT) AS value
+    FROM measures GROUP BY table_name, column_name, measure
+    """
+    return spark.sql(sql)
 
 
 def summarize_measures(measures: list) -> tuple[list[tuple], list[tuple], dict[str, int]]:
