@@ -20,22 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Full English month names, January first; position + 1 is the month number.
-MONTH_NAMES = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-)
-
 # Guards, in the order they are tried.  \z anchors at the very end, since
 # Java's $ would also accept a trailing line break.  Backslashes are doubled
 # because the patterns travel inside Spark SQL string literals.
@@ -43,35 +27,33 @@ DAY_COMMA_YEAR_GUARD = r"\\d{1,2},\\s*\\d{4}"
 MONTH_YEAR_GUARD = r"^[A-Za-z]+ \\d{4}\\z"
 MONTH_YEAR_DAY_GUARD = r"^[A-Za-z]+ \\d{4} \\d{1,2}\\z"
 
-# How each layout splits into its parts once its guard matched.
+# Layout 1 is rewritten to "month day year" before parsing, dropping the comma
+# and any white space around it.
 _DAY_COMMA_YEAR_PARTS = r"^\\s*([A-Za-z]+)\\s+(\\d{1,2}),\\s*(\\d{4})\\s*\\z"
-_MONTH_YEAR_PARTS = r"^([A-Za-z]+) (\\d{4})\\z"
-_MONTH_YEAR_DAY_PARTS = r"^([A-Za-z]+) (\\d{4}) (\\d{1,2})\\z"
-
 
-def _parts_sql(text: str, pattern: str, month_idx: int, day_idx: int | None, year_idx: int) -> str:
-    months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
-    month = f"array_position(array({months}), lower(regexp_extract({text}, '{pattern}', {month_idx})))"
-    day = f"regexp_extract({text}, '{pattern}', {day_idx})" if day_idx else "'1'"
-    year = f"regexp_extract({text}, '{pattern}', {year_idx})"
-    # try_to_date gives NULL for a month of 0, an empty part or an impossible day
-    return f"try_to_date(concat_ws('-', {year}, CAST({month} AS STRING), {day}), 'y-M-d')"
+# Spark datetime patterns of the three layouts; month names match in any case.
+DAY_COMMA_YEAR_FORMAT = "MMMM d yyyy"
+MONTH_YEAR_FORMAT = "MMMM yyyy"
+MONTH_YEAR_DAY_FORMAT = "MMMM yyyy d"
 
 
 def registry_date_sql(text: str, strict: bool = True) -> str:
-    """Spark SQL expression reading the registry date held by the SQL expression ``text``."""
+    """Spark SQL expression reading the registry date held by the SQL expression ``text``.
+
+    ``try_to_date`` gives NULL for an unknown month name, an impossible day or
+    a text the pattern does not cover; in strict mode that is an error.
+    """
 
     def checked(parsed: str) -> str:
         if not strict:
             return parsed
-        return (
-            f"CASE WHEN {parsed} IS NULL THEN "
-            f"raise_error(concat('registry date names no calendar day: ', {text})) ELSE {parsed} END"
-        )
-
-    first = checked(_parts_sql(text, _DAY_COMMA_YEAR_PARTS, 1, 2, 3))
-    second = checked(_parts_sql(text, _MONTH_YEAR_PARTS, 1, None, 2))
-    third = checked(_parts_sql(text, _MONTH_YEAR_DAY_PARTS, 1, 3, 2))
+        return f"coalesce({parsed}, raise_error(concat('registry date names no calendar day: ', {text})))"
+
+    first = checked(
+        f"try_to_date(regexp_replace({text}, '{_DAY_COMMA_YEAR_PARTS}', '$1 $2 $3'), '{DAY_COMMA_YEAR_FORMAT}')"
+    )
+    second = checked(f"try_to_date({text}, '{MONTH_YEAR_FORMAT}')")
+    third = checked(f"try_to_date({text}, '{MONTH_YEAR_DAY_FORMAT}')")
     return (
         f"CASE WHEN {text} RLIKE '{DAY_COMMA_YEAR_GUARD}' THEN {first} "
         f"WHEN {text} RLIKE '{MONTH_YEAR_GUARD}' THEN {second} "
