@@ -233,7 +233,12 @@ def _with_matching(prod: DataFrame, new: DataFrame, column: str) -> DataFrame:
     return new_values.unionByName(matching)
 
 
-def new_row_measures(prod: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+KEY_CLASHES = "key_clashes"
+
+
+def new_row_measures(
+    prod: dict[str, DataFrame], new: dict[str, DataFrame], staged_trials: DataFrame | None = None
+) -> DataFrame:
     """(table_name, column_name, measure, value) over published plus new rows.
 
     Measures: ``rows`` of each new table; ``repeated_values`` (distinct
@@ -247,6 +252,9 @@ def new_row_measures(prod: dict[str, DataFrame], new: dict[str, DataFrame]) -> D
     new values, so production is read column-pruned and never shuffled whole.
     All unique columns are counted in one shuffle, all foreign keys resolved
     in another, and the statement is analysed once as Spark SQL.
+
+    With ``staged_trials``, ``key_clashes`` counts staged trials whose key is
+    published for a different registry number.
     """
     spark = new["trial"].sparkSession
     tag = uuid.uuid4().hex[:12]
@@ -288,6 +296,14 @@ def new_row_measures(prod: dict[str, DataFrame], new: dict[str, DataFrame]) -> D
             f"SELECT '{table}' AS table_name, stack({len(entries)}, {stack}) AS (column_name, measure, value) "
             f"FROM {v('new', table)}"
         )
+    clash_parts = []
+    if staged_trials is not None:
+        staged_view = f"q_{tag}_staged_trial"
+        staged_trials.createOrReplaceTempView(staged_view)
+        clash_parts.append(
+            f"SELECT 'trial', 'trial_id', '{KEY_CLASHES}', count(1) FROM {staged_view} s "
+            f"JOIN {v('prod', 'trial')} p ON s.trial_id = p.trial_id WHERE NOT (s.nct_number <=> p.nct_number)"
+        )
     defaults = [f"SELECT '{t}', '{c}', '{m}', 0L" for t, c in UNIQUE_COLUMNS for m in ("repeated_values", "key_rows")]
     defaults += [f"SELECT '{ch}', '{c}', 'orphan_rows', 0L" for ch, c, _, _ in RELATIONSHIPS]
     nl = "\n        UNION ALL "
@@ -320,7 +336,7 @@ def new_row_measures(prod: dict[str, DataFrame], new: dict[str, DataFrame]) -> D
         UNION ALL SELECT table_name, column_name, 'key_rows', key_rows FROM uniques
         UNION ALL SELECT table_name, column_name, 'orphan_rows', orphan_rows FROM orphans
         UNION ALL {nl.join(per_table)}
-        UNION ALL {nl.join(defaults)}
+        UNION ALL {nl.join(defaults + clash_parts)}
     )
     SELECT table_name, column_name, measure, CAST(max(value) AS BIGINT) AS value
     FROM measures GROUP BY table_name, column_name, measure
