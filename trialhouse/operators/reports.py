@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialhouse.functions.keys import text_key
-from trialhouse.functions.lists import item_country
+from trialhouse.functions.lists import item_country, list_items
 from trialhouse.operators.model import explode_list
 
 ALL = "All"
@@ -266,3 +266,22 @@ def trials_per_item_label(clean: DataFrame, list_column: str, label, name: str)
     pairs = items.select(text_key("nct_number").alias("trial_id"), label(F.col("item")).alias(name))
     pairs = pairs.where(F.col(name).isNotNull()).distinct()
     return pairs.groupBy(name).agg(F.count(F.lit(1)).alias("trial_count"))
+
+
+def lead_sponsor(col: str = "sponsor_collaborators"):
+    """The first name of a sponsor list (the lead sponsor), spaces stripped."""
+    return F.element_at(list_items(col), 1)
+
+
+def top_lead_sponsors(latest_with_sponsors: DataFrame, k: int = 10) -> DataFrame:
+    """Lead sponsors with the most current trials.
+
+    One institute can sponsor a large share of all trials; the count per
+    sponsor is combined map-side, so that sponsor costs one partial count per
+    partition, not a hot shuffle partition.
+    """
+    named = latest_with_sponsors.select(lead_sponsor().alias("sponsor_name")).where(
+        F.col("sponsor_name").isNotNull() & (F.col("sponsor_name") != "")
+    )
+    counts = named.groupBy("sponsor_name").agg(F.count(F.lit(1)).alias("trial_count"))
+    return top_k(counts, "sponsor_name", "trial_count", k)

@@ -43,29 +43,31 @@ def newest_first() -> list[Column]:
     ]
 
 
-def trial_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = False) -> DataFrame:
+def trial_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = False, extra: tuple = ()) -> DataFrame:
     """Every export row with a registry number as a typed version row.
 
     With ``with_labels`` the study-type and phase labels ride along as
     ``study_type_name`` and ``phase_name``: a key is a function of its label,
-    so these are the dimension names of the row's ids.
+    so these are the dimension names of the row's ids.  ``extra`` names more
+    export columns to keep.
     """
     rows = clean.where(F.col("nct_number").isNotNull())
     fact = dict(zip(FACT_COLUMNS, trial_columns(rows, mode)))
     out = [fact[c] if c in fact else F.col(c) for c in VERSION_COLUMNS]
     if with_labels:
         out += [F.col("study_type").alias("study_type_name"), F.col("phases").alias("phase_name")]
+    out += [F.col(c) for c in extra]
     return rows.select(*out)
 
 
-def latest_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = False) -> DataFrame:
+def latest_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = False, extra: tuple = ()) -> DataFrame:
     """One row per registry number: its newest version.
 
     ``row_number() == 1`` lets Spark limit each trial's rows map-side before the
     shuffle on ``nct_number``; a trial has at most a few rows per delivery, so
     no partition of that shuffle is hot.
     """
-    versions = trial_versions(clean, mode, with_labels)
+    versions = trial_versions(clean, mode, with_labels, extra)
     w = Window.partitionBy("nct_number").orderBy(*newest_first())
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -181,3 +181,9 @@ def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("figure", "label", "sublabel", F.col("value").cast("bigint"))
+
+
+def top_lead_sponsors(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k lead sponsors with the most current trials."""
+    latest = latest_versions(load_clean_export(spark, source_dir), extra=("sponsor_collaborators",))
+    return reports.top_lead_sponsors(latest, k)
