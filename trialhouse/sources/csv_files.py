@@ -30,6 +30,8 @@ def csv_reader(spark: SparkSession, mode: str = FAILFAST):
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)
     )
 
@@ -63,12 +65,17 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as quoted CSV with a header; NULL becomes an empty field."""
+    """Write a table as quoted CSV with a header; NULL becomes an empty field.
+
+    Spaces around values are kept (Spark's writer would trim them by default).
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
