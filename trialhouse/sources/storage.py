@@ -7,18 +7,26 @@ a fresh sub-folder of it, so runs never share or clear each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    A cluster must name a folder all executors share in
+    ``spark.checkpoint.dir``; without one this is an error.  A local session
+    has a single machine, so there a fresh local folder is set instead.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
