@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialhouse.sources.storage import materialize
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the given order.
@@ -24,7 +26,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     numbered = ranged.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
     )
-    pinned = numbered.checkpoint(eager=True)
+    pinned = materialize(numbered)
     sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     # one row per partition: a running sum over them is tiny
     offsets = sizes.select(

@@ -41,4 +41,5 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written once to the shared checkpoint folder, so later
     actions neither recompute them nor depend on executors that may be lost.
     """
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
