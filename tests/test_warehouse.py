@@ -177,3 +177,26 @@ def test_repartitioning_changes_nothing(spark):
     b = model.staged_model(clean.repartition(5, "nct_number"))
     for t in a:
         assert as_multiset(a[t].collect()) == as_multiset(b[t].collect()), t
+
+
+def test_country_condition_counts_by_name_equal_the_link_route(spark):
+    from trialhouse.functions.conditions import canonical_condition
+    from trialhouse.functions.lists import item_country
+    from trialhouse.operators import reports
+
+    clean = model.clean_export(golden_export(spark))
+    by_links = reports.country_condition_matrix(
+        model.bridge_trial_country(clean),
+        model.bridge_trial_condition(clean),
+        model.dim_country(clean),
+        model.dim_condition(model.condition_map(clean)),
+    )
+    by_name = reports.co_occurrence(
+        reports.trial_label_pairs(clean, "locations", item_country, "country_name"),
+        reports.trial_label_pairs(clean, "conditions", canonical_condition, "condition_name"),
+        "country_name",
+        "condition_name",
+        "trials",
+    )
+    assert as_multiset(by_links.collect()) == as_multiset(by_name.collect())
+    assert ("France", "COVID-19", 1) in as_multiset(by_name.collect())

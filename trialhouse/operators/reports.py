@@ -225,34 +225,44 @@ def approx_trials_per_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def country_condition_matrix(
-    trial_country: DataFrame, trial_condition: DataFrame, country: DataFrame, condition: DataFrame
-) -> DataFrame:
-    """Distinct trials per (country, condition) pair.
-
-    Trials are first grouped by their whole set of countries, and conditions
-    are counted per (country set, condition).  Only then is each country set
-    expanded into its countries.  Trials sharing a country set -- above all
-    the many single-country trials -- collapse into one count before any
-    pair is formed, so no trial's country-by-condition pairs are ever listed.
+def co_occurrence(left_pairs: DataFrame, right_pairs: DataFrame, left: str, right: str, out: str) -> DataFrame:
+    """Distinct trials per (left, right) value pair, from two sets of distinct (trial_id, value) pairs.
+
+    Trials are first grouped by their whole set of left values, and right
+    values are counted per (left set, right value).  Only then is each set
+    expanded into its values.  Trials sharing a set -- above all the many
+    single-country trials -- collapse into one count before any pair is
+    formed, so no trial's pairs are ever listed one by one.
     """
-    country_sets = trial_country.groupBy("trial_id").agg(
-        F.array_sort(F.collect_set("country_id")).alias("country_ids")
-    )
+    sets = left_pairs.groupBy("trial_id").agg(F.array_sort(F.collect_set(left)).alias("_set"))
     per_set = (
-        trial_condition.select("trial_id", "condition_id")
-        .join(country_sets, "trial_id")
-        .groupBy("country_ids", "condition_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        right_pairs.select("trial_id", right)
+        .join(sets, "trial_id")
+        .groupBy("_set", right)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    pairs = per_set.select(F.explode("country_ids").alias("country_id"), "condition_id", "n")
-    counts = pairs.groupBy("country_id", "condition_id").agg(F.sum("n").alias("trials"))
+    pairs = per_set.select(F.explode("_set").alias(left), right, "_n")
+    return pairs.groupBy(left, right).agg(F.sum("_n").cast("bigint").alias(out))
+
+
+def country_condition_matrix(
+    trial_country: DataFrame, trial_condition: DataFrame, country: DataFrame, condition: DataFrame
+) -> DataFrame:
+    """Distinct trials per (country, condition) from link tables, named by their dimensions."""
+    counts = co_occurrence(trial_country, trial_condition, "country_id", "condition_id", "trials")
     named = counts.join(country, "country_id").join(condition, "condition_id")
     return named.where(F.col("country_name").isNotNull() & F.col("condition_name").isNotNull()).select(
-        "country_name", "condition_name", F.col("trials").cast("bigint")
+        "country_name", "condition_name", "trials"
     )
 
 
+def trial_label_pairs(clean: DataFrame, list_column: str, label, name: str) -> DataFrame:
+    """Distinct (trial_id, label) of a list column's items; NULL labels dropped."""
+    items = explode_list(clean.where(F.col("nct_number").isNotNull()), list_column)
+    pairs = items.select(text_key("nct_number").alias("trial_id"), label(F.col("item")).alias(name))
+    return pairs.where(F.col(name).isNotNull()).distinct()
+
+
 # --- single-scan routes -------------------------------------------------------
 #
 # Keys are functions of labels, so link rows per dimension id equal distinct
@@ -262,9 +272,7 @@ def country_condition_matrix(
 
 def trials_per_item_label(clean: DataFrame, list_column: str, label, name: str) -> DataFrame:
     """(name, trial_count): distinct trials per label of a list column's items."""
-    items = explode_list(clean.where(F.col("nct_number").isNotNull()), list_column)
-    pairs = items.select(text_key("nct_number").alias("trial_id"), label(F.col("item")).alias(name))
-    pairs = pairs.where(F.col(name).isNotNull()).distinct()
+    pairs = trial_label_pairs(clean, list_column, label, name)
     return pairs.groupBy(name).agg(F.count(F.lit(1)).alias("trial_count"))
 
 

@@ -129,13 +129,9 @@ def phases_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_condition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct trials per country and condition."""
     clean = load_clean_export(spark, source_dir)
-    cmap = model.condition_map(clean)
-    return reports.country_condition_matrix(
-        model.bridge_trial_country(clean),
-        model.bridge_trial_condition(clean),
-        model.dim_country(clean),
-        model.dim_condition(cmap),
-    )
+    countries = reports.trial_label_pairs(clean, "locations", item_country, "country_name")
+    conditions = reports.trial_label_pairs(clean, "conditions", canonical_condition, "condition_name")
+    return reports.co_occurrence(countries, conditions, "country_name", "condition_name", "trials")
 
 
 def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
