@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.lists import item_country, list_items
 from trialhouse.operators.cleaning import content_hash
+from trialhouse.operators.joins import broadcast_if_small
 from trialhouse.operators.versions import newest_first
 
 DELIVERY_COLUMNS = ("file_id", "landed_at")
@@ -128,29 +129,34 @@ def late_delivery_report(clean: DataFrame, file_log: DataFrame) -> DataFrame:
     other = log.select(
         F.col("file_id").alias("_other"), F.col("snapshot_date").alias("_snap"), F.col("landed_at").alias("_landed")
     )
+    # an inequality join; the file log holds one row per delivered file and
+    # is shipped whole only when a count proves it small
     newer = (
-        log.join(other, (other["_snap"] > log["snapshot_date"]) & (other["_landed"] < log["landed_at"]))
+        log.join(broadcast_if_small(other), (other["_snap"] > log["snapshot_date"]) & (other["_landed"] < log["landed_at"]))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("newer_before"))
     )
     late = log.join(newer, "file_id")
 
     stamp = parse_registry_date("last_update_posted")
-    rows = clean.where(F.col("nct_number").isNotNull()).select(
-        "file_id",
-        "nct_number",
-        F.unix_micros(F.col("landed_at").cast("timestamp")).alias("_landed"),
-        F.unix_date(stamp).alias("_stamp"),
+    # identical (delivery, trial, stamp) rows collapse first, keeping their
+    # count, so a trial repeated in a third of all rows still forms a small
+    # window partition
+    rows = (
+        clean.where(F.col("nct_number").isNotNull())
+        .groupBy(
+            "file_id",
+            "nct_number",
+            F.unix_micros(F.col("landed_at").cast("timestamp")).alias("_landed"),
+            F.unix_date(stamp).alias("_stamp"),
+        )
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
     earlier = Window.partitionBy("nct_number").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = rows.select(
-        "file_id",
-        F.max("_stamp").over(earlier).alias("_best_before"),
-        "_stamp",
-    )
+    flagged = rows.select("file_id", "_rows", "_stamp", F.max("_stamp").over(earlier).alias("_best_before"))
     stale = flagged.where(
         F.col("_best_before").isNotNull() & (F.col("_stamp").isNull() | (F.col("_best_before") > F.col("_stamp")))
-    ).groupBy("file_id").agg(F.count(F.lit(1)).alias("stale_records"))
+    ).groupBy("file_id").agg(F.sum("_rows").alias("stale_records"))
     out = late.join(stale, "file_id", "left")
     return out.select(
         "file_id",
