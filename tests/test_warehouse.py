@@ -200,3 +200,48 @@ def test_country_condition_counts_by_name_equal_the_link_route(spark):
     )
     assert as_multiset(by_links.collect()) == as_multiset(by_name.collect())
     assert ("France", "COVID-19", 1) in as_multiset(by_name.collect())
+
+
+def test_join_routes_for_outside_dimensions_equal_keys_in_place(spark):
+    from trialhouse.operators import lookups, reports
+    from trialhouse.operators.versions import latest_versions
+
+    clean = model.clean_export(golden_export(spark))
+    staged = model.staged_model(clean)
+    trial = staged["trial"].where(F.col("nct_number").isNotNull())
+    keyed = lookups.lookup_keys(clean, staged["study_type"], staged["phase"])
+    assert as_multiset(keyed.select("nct_number", "study_type_id", "phase_id").collect()) == as_multiset(
+        staged["trial"].select("nct_number", "study_type_id", "phase_id").collect()
+    )
+    conditions = model.explode_list(clean.where(F.col("nct_number").isNotNull()), "conditions", "source_condition")
+    assert as_multiset(lookups.resolve_via_map(conditions, trial, staged["condition_map"], staged["condition"]).collect()) == (
+        as_multiset(staged["trial_condition"].select("trial_id", "condition_id").collect())
+    )
+    interventions = model.explode_list(clean.where(F.col("nct_number").isNotNull()), "interventions")
+    assert as_multiset(lookups.resolve_by_category(interventions, trial, staged["intervention"]).collect()) == (
+        as_multiset(staged["trial_intervention"].select("trial_id", "intervention_id").collect())
+    )
+    sites = model.explode_list(clean.where(F.col("nct_number").isNotNull()), "locations").withColumn(
+        "country", F.trim(F.substring_index("item", ",", -1), F.lit(" "))
+    ).where(F.col("item") != "")
+    assert as_multiset(
+        lookups.resolve_links(sites, trial, staged["country"], "country", "country_name", "country_id").collect()
+    ) == as_multiset(staged["trial_country"].select("trial_id", "country_id").collect())
+    by_join = lookups.label_trials_by_join(latest_versions(clean), staged["study_type"], staged["phase"])
+    carried = reports.label_trials(latest_versions(clean, with_labels=True))
+    assert as_multiset(by_join.collect()) == as_multiset(carried.collect())
+
+
+def test_conform_selects_and_casts_by_name(spark):
+    from trialhouse.operators.lookups import conform
+
+    df = spark.createDataFrame([("7", "x", "extra")], "b string, a string, c string")
+    out = conform(df, "a string, b bigint")
+    assert out.columns == ["a", "b"] and out.first() == ("x", 7)
+
+
+def test_nan_becomes_null(spark):
+    from trialhouse.functions.missing import normalize_nulls
+
+    df = spark.createDataFrame([(float("nan"), "NA"), (1.5, "x")], "v double, t string")
+    assert [tuple(r) for r in normalize_nulls(df).collect()] == [(None, None), (1.5, "x")]

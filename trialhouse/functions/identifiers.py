@@ -18,7 +18,7 @@ driver.  Tests keep the two in step.
 from __future__ import annotations
 
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SUFFIX = r"(?s)^(.+)\.[^.]*\z"
@@ -56,3 +56,8 @@ def safe_column_names(names: list[str]) -> list[str]:
             raise ValueError(f"headers {seen[ident]!r} and {raw!r} both become column {ident!r}")
         seen[ident] = raw
     return out
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """The same rows with every column renamed by the identifier rule."""
+    return df.toDF(*safe_column_names(df.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 # Texts the registry loader reads as a missing value (the pandas CSV defaults).
 # Matching is exact: case and surrounding spaces matter.
@@ -50,14 +50,17 @@ def null_if_marker(col: Column | str, markers=MISSING_MARKERS) -> Column:
 def normalize_nulls(df: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
     """Replace missing markers by NULL in every string column, in one projection.
 
-    Column names, order and types are kept; non-string columns pass through.
-    The projection is handed over as SQL text, one expression per column.
+    Column names, order and types are kept.  Floating-point NaN becomes NULL
+    too; other columns pass through.  The projection is handed over as SQL
+    text, one expression per column.
     """
     listed = _marker_list(markers)
-    exprs = [
-        f"CASE WHEN `{f.name}` IN ({listed}) THEN NULL ELSE `{f.name}` END AS `{f.name}`"
-        if isinstance(f.dataType, StringType)
-        else f"`{f.name}`"
-        for f in df.schema.fields
-    ]
+    exprs = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            exprs.append(f"CASE WHEN `{f.name}` IN ({listed}) THEN NULL ELSE `{f.name}` END AS `{f.name}`")
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            exprs.append(f"CASE WHEN isnan(`{f.name}`) THEN NULL ELSE `{f.name}` END AS `{f.name}`")
+        else:
+            exprs.append(f"`{f.name}`")
     return df.selectExpr(*exprs)

@@ -26,3 +26,9 @@ def is_decimal_number(col: Column | str) -> Column:
     """True when the text is a plain decimal number (see ``DECIMAL_NUMBER``)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.rlike(DECIMAL_NUMBER)
+
+
+def first_number(col: Column | str) -> Column:
+    """The first run of ASCII digits in a text, as text; NULL when there is none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_substr(c, F.lit("[0-9]+"))

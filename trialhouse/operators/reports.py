@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.keys import text_key
 from trialhouse.functions.lists import item_country, list_items
+from trialhouse.functions.numbers import first_number
 from trialhouse.operators.model import explode_list
 
 ALL = "All"
@@ -101,14 +102,27 @@ def filter_options(labelled: DataFrame) -> DataFrame:
     return options.select("option_kind", "option_value", position.alias("position"))
 
 
-def trials_by_type_and_phase(labelled: DataFrame, study_type: str = ALL, phase: str = ALL) -> DataFrame:
-    """Trial count per (study type, phase); NULL names left out; 'All' disables a filter."""
+def filter_trials(labelled: DataFrame, study_type: str | None = None, phase: str | None = None) -> DataFrame:
+    """Keep trials whose names equal the chosen ones; ``None`` or 'All' keeps every trial."""
     kept = labelled
-    if study_type != ALL:
+    if study_type not in (None, ALL):
         kept = kept.where(F.col("study_type_name") == F.lit(study_type))
-    if phase != ALL:
+    if phase not in (None, ALL):
         kept = kept.where(F.col("phase_name") == F.lit(phase))
-    kept = kept.where(F.col("study_type_name").isNotNull() & F.col("phase_name").isNotNull())
+    return kept
+
+
+def require_present(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep rows where every given column is non-NULL."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def trials_by_type_and_phase(labelled: DataFrame, study_type: str = ALL, phase: str = ALL) -> DataFrame:
+    """Trial count per (study type, phase); NULL names left out; 'All' disables a filter."""
+    kept = require_present(filter_trials(labelled, study_type, phase), ["study_type_name", "phase_name"])
     return kept.groupBy("study_type_name", "phase_name").agg(F.count(F.lit(1)).alias("trial_count"))
 
 
@@ -204,7 +218,7 @@ def phases_in_order(phase: DataFrame) -> DataFrame:
     The phase dimension holds one row per distinct phase label, a small
     vocabulary, so a single ordered window over it is cheap.
     """
-    number = F.regexp_substr("phase_name", F.lit("[0-9]+"))
+    number = first_number("phase_name")
     numbered = phase.select("phase_name", number.alias("phase_number"))
     order = Window.orderBy(F.col("phase_number").asc_nulls_last(), F.col("phase_name").asc())
     return numbered.select("phase_name", "phase_number", F.row_number().over(order).alias("sort_rank"))
