@@ -122,24 +122,80 @@ def check_results(tables: dict[str, DataFrame], names: dict[str, str] | None = N
     """One row per declared check: table_name, column_name, check_kind, failures, passed.
 
     failures counts distinct repeated values for ``unique``, NULL rows for
-    ``not_null`` and orphan child rows for ``relationship``.  Groups without
-    any failure of a check get no row for it when ``by`` is given.
+    ``not_null`` and orphan child rows for ``relationship``.  All unique
+    columns are counted in one shuffle of tagged values and all foreign keys
+    resolved in another (child and parent values tagged by relationship),
+    in one Spark SQL statement.  With ``by`` every check is evaluated per
+    group, and a group gets a row only for checks with at least one row of
+    input in that group.
     """
-    parts = []
-    for table, column in UNIQUE_COLUMNS:
-        failures = repeated_values(tables[table], column, by).groupBy(*by).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(failures.select(*by, *_labels(table, column, UNIQUE, names), "failures"))
-    for table, column in NOT_NULL_COLUMNS:
-        failures = tables[table].groupBy(*by).agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        parts.append(failures.select(*by, *_labels(table, column, NOT_NULL, names), "failures"))
+    spark = tables["trial"].sparkSession
+    tag = uuid.uuid4().hex[:12]
+    view = {t: f"c_{tag}_{t}" for t in tables}
+    for t, df in tables.items():
+        df.createOrReplaceTempView(view[t])
+    keys = ", ".join(by)
+    sel = f"{keys}, " if by else ""
+    grp = f"GROUP BY {keys}" if by else ""
+    nl = "\n        UNION ALL "
+    unique_values = [
+        f"SELECT {sel}'{t}' AS t, '{c}' AS c, CAST({c} AS STRING) AS v FROM {view[t]} WHERE {c} IS NOT NULL"
+        for t, c in UNIQUE_COLUMNS
+    ]
+    nulls = [
+        f"SELECT {sel}'{t}' AS t, '{c}' AS c, '{NOT_NULL}' AS k, count_if({c} IS NULL) AS failures FROM {view[t]} {grp}"
+        for t, c in NOT_NULL_COLUMNS
+    ]
+    links = []
     for child, column, parent, parent_column in RELATIONSHIPS:
-        bad = orphans(tables[child], column, tables[parent], parent_column, by)
-        failures = bad.groupBy(*by).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(failures.select(*by, *_labels(child, column, RELATIONSHIP, names), "failures"))
-    # without ``by`` every check is a global aggregate, which has exactly one row
-    out = _union(parts)
-    return out.select(*by, "table_name", "column_name", "check_kind", "failures",
-                      (F.col("failures") == 0).alias("passed"))
+        links.append(f"SELECT {sel}'{child}' AS t, '{column}' AS c, {column} AS v, 1 AS child, false AS parent "
+                     f"FROM {view[child]} WHERE {column} IS NOT NULL")
+        links.append(f"SELECT {sel}'{child}', '{column}', {parent_column}, 0, true FROM {view[parent]}")
+    defaults = [] if by else [
+        f"SELECT '{t}' AS t, '{c}' AS c, '{k}' AS k, 0L AS failures" for t, c, k in declared_checks()
+    ]
+    group_cols = f"{keys}, " if by else ""
+    sql = f"""
+    WITH unique_values AS (
+        {nl.join(unique_values)}
+    ),
+    value_counts AS (
+        SELECT {group_cols}t, c, v, count(1) AS n FROM unique_values GROUP BY {group_cols}t, c, v
+    ),
+    uniques AS (
+        SELECT {group_cols}t, c, '{UNIQUE}' AS k, count_if(n > 1) AS failures FROM value_counts GROUP BY {group_cols}t, c
+    ),
+    links AS (
+        {nl.join(links)}
+    ),
+    per_value AS (
+        SELECT {group_cols}t, c, v, sum(child) AS child_rows, bool_or(parent) AS has_parent
+        FROM links GROUP BY {group_cols}t, c, v
+    ),
+    orphans AS (
+        SELECT {group_cols}t, c, '{RELATIONSHIP}' AS k, sum(CASE WHEN has_parent THEN 0 ELSE child_rows END) AS failures
+        FROM per_value GROUP BY {group_cols}t, c
+    ),
+    results AS (
+        SELECT * FROM uniques
+        UNION ALL SELECT * FROM orphans
+        UNION ALL {nl.join(nulls + defaults)}
+    )
+    SELECT {group_cols}t, c, k, CAST(max(failures) AS BIGINT) AS failures FROM results GROUP BY {group_cols}t, c, k
+    """
+    out = spark.sql(sql)
+    shown = names or {}
+    table_name = F.col("t")
+    for model_name, shown_name in shown.items():
+        table_name = F.when(F.col("t") == F.lit(model_name), F.lit(shown_name)).otherwise(table_name)
+    return out.select(
+        *by,
+        table_name.alias("table_name"),
+        F.col("c").alias("column_name"),
+        F.col("k").alias("check_kind"),
+        "failures",
+        (F.col("failures") == 0).alias("passed"),
+    )
 
 
 def unique_violations(tables: dict[str, DataFrame], names: dict[str, str] | None = None) -> DataFrame:
