@@ -294,8 +294,8 @@ KEY_CLASHES = "key_clashes"
 
 def new_row_measures(
     prod: dict[str, DataFrame], new: dict[str, DataFrame], staged_trials: DataFrame | None = None
-) -> DataFrame:
-    """(table_name, column_name, measure, value) over published plus new rows.
+) -> list[DataFrame]:
+    """Parts of (table_name, column_name, measure, value) over published plus new rows.
 
     Measures: ``rows`` of each new table; ``repeated_values`` (distinct
     non-NULL values occurring more than once) and ``key_rows`` (rows with a
@@ -306,8 +306,10 @@ def new_row_measures(
     cannot meet a published id; only ``nct_number`` is compared with
     published values.  Published rows enter only through semi-joins with the
     new values, so production is read column-pruned and never shuffled whole.
-    All unique columns are counted in one shuffle, all foreign keys resolved
-    in another, and the statement is analysed once as Spark SQL.
+    All unique columns are counted in one shuffle and all foreign keys
+    resolved in another; the three parts (uniqueness, foreign keys, per-table
+    counts) are independent Spark SQL statements that can run side by side.
+    Measures a part does not see are 0.
 
     With ``staged_trials``, ``key_clashes`` counts staged trials whose key is
     published for a different registry number.
@@ -363,51 +365,51 @@ def new_row_measures(
     defaults = [f"SELECT '{t}', '{c}', '{m}', 0L" for t, c in UNIQUE_COLUMNS for m in ("repeated_values", "key_rows")]
     defaults += [f"SELECT '{ch}', '{c}', 'orphan_rows', 0L" for ch, c, _, _ in RELATIONSHIPS]
     nl = "\n        UNION ALL "
-    sql = f"""
+    uniques = f"""
     WITH unique_values AS (
         {nl.join(unique_values)}
     ),
     value_counts AS (
         SELECT table_name, column_name, v, count(1) AS n FROM unique_values GROUP BY table_name, column_name, v
-    ),
-    uniques AS (
-        SELECT table_name, column_name,
-            count_if(v IS NOT NULL AND n > 1) AS repeated_values,
-            sum(CASE WHEN v IS NULL OR n > 1 THEN n ELSE 0 END) AS key_rows
-        FROM value_counts GROUP BY table_name, column_name
-    ),
-    links AS (
+    )
+    SELECT table_name, column_name, stack(2,
+            'repeated_values', CAST(count_if(v IS NOT NULL AND n > 1) AS BIGINT),
+            'key_rows', CAST(sum(CASE WHEN v IS NULL OR n > 1 THEN n ELSE 0 END) AS BIGINT)) AS (measure, value)
+    FROM value_counts GROUP BY table_name, column_name
+    """
+    orphans = f"""
+    WITH links AS (
         {nl.join(links)}
     ),
     per_value AS (
         SELECT fk, v, sum(child) AS child_rows, bool_or(parent) AS has_parent FROM links GROUP BY fk, v
-    ),
-    orphans AS (
-        SELECT split(fk, '[.]')[0] AS table_name, split(fk, '[.]')[1] AS column_name,
-            sum(CASE WHEN has_parent THEN 0 ELSE child_rows END) AS orphan_rows
-        FROM per_value GROUP BY fk
-    ),
-    measures AS (
-        SELECT table_name, column_name, 'repeated_values' AS measure, repeated_values AS value FROM uniques
-        UNION ALL SELECT table_name, column_name, 'key_rows', key_rows FROM uniques
-        UNION ALL SELECT table_name, column_name, 'orphan_rows', orphan_rows FROM orphans
-        UNION ALL {nl.join(per_table)}
-        UNION ALL {nl.join(defaults + clash_parts)}
     )
-    SELECT table_name, column_name, measure, CAST(max(value) AS BIGINT) AS value
-    FROM measures GROUP BY table_name, column_name, measure
+    SELECT split(fk, '[.]')[0] AS table_name, split(fk, '[.]')[1] AS column_name, 'orphan_rows' AS measure,
+        CAST(sum(CASE WHEN has_parent THEN 0 ELSE child_rows END) AS BIGINT) AS value
+    FROM per_value GROUP BY fk
     """
-    return spark.sql(sql)
+    counts = f"""
+    SELECT table_name, column_name, measure, CAST(value AS BIGINT) AS value FROM (
+        {nl.join(per_table + defaults + clash_parts)}
+    )
+    """
+    return [spark.sql(q) for q in (uniques, orphans, counts)]
 
 
 def summarize_measures(measures: list) -> tuple[list[tuple], list[tuple], dict[str, int]]:
     """Split collected measures into (checks, constraints, new rows per table).
 
+    A measure reported more than once (a default 0 and a computed value)
+    counts with its largest value.
+
     checks: (table, column, kind, failures) for the 29 declared checks;
     constraints: (kind, table, column, violations) for every production
     constraint, violated or not.
     """
-    m = {(r.table_name, r.column_name, r.measure): r.value for r in measures}
+    m: dict = {}
+    for r in measures:
+        key = (r.table_name, r.column_name, r.measure)
+        m[key] = max(m.get(key, 0), r.value or 0)
     checks = [(t, c, UNIQUE, m[(t, c, "repeated_values")]) for t, c in UNIQUE_COLUMNS]
     checks += [(t, c, NOT_NULL, m[(t, c, "null_rows")]) for t, c in NOT_NULL_COLUMNS]
     checks += [(ch, c, RELATIONSHIP, m[(ch, c, "orphan_rows")]) for ch, c, _, _ in RELATIONSHIPS]
