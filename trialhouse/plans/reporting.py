@@ -17,6 +17,7 @@ from trialhouse.functions.lists import item_category, item_country
 from trialhouse.operators import model, reports
 from trialhouse.operators.versions import latest_versions
 from trialhouse.plans.common import load_clean_export
+from trialhouse.sources.storage import materialize
 
 
 def _latest(spark: SparkSession, source_dir: str, with_labels: bool = False) -> DataFrame:
@@ -65,7 +66,11 @@ def top_countries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFram
 def top_completed_interventions(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k intervention categories with the most completed trials."""
     clean = load_clean_export(spark, source_dir)
-    completed = reports.completed_trial_ids(latest_versions(clean))
+    return _top_completed(clean, latest_versions(clean), k)
+
+
+def _top_completed(clean: DataFrame, latest: DataFrame, k: int) -> DataFrame:
+    completed = reports.completed_trial_ids(latest)
     items = model.explode_list(clean.where(F.col("nct_number").isNotNull()), "interventions")
     pairs = items.select(
         text_key("nct_number").alias("trial_id"), item_category("item").alias("intervention_name")
@@ -135,14 +140,22 @@ def country_condition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every figure of the report in one table: (figure, label, sublabel, value)."""
-    total = total_trials(spark, source_dir).select(
+    """Every figure of the report in one table: (figure, label, sublabel, value).
+
+    The current versions feed three figures, so they are computed once and
+    kept as a reliable checkpoint in the shared folder; the other figures
+    read the export directly.
+    """
+    clean = load_clean_export(spark, source_dir)
+    latest = materialize(latest_versions(clean, with_labels=True))
+
+    total = reports.total_trials(clean.select(text_key("nct_number").alias("trial_id"))).select(
         F.lit("total").alias("figure"),
         F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("string").alias("sublabel"),
         F.col("total_trials").alias("value"),
     )
-    type_phase = trials_by_type_and_phase(spark, source_dir).select(
+    type_phase = reports.trials_by_type_and_phase(latest).select(
         F.lit("type_phase").alias("figure"),
         F.col("study_type_name").alias("label"),
         F.col("phase_name").alias("sublabel"),
@@ -157,7 +170,9 @@ def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col("trial_count").alias("value"),
         )
 
-    bins = duration_histogram(spark, source_dir).select(
+    conditions = reports.trials_per_item_label(clean, "conditions", canonical_condition, "condition_name")
+    countries = reports.trials_per_item_label(clean, "locations", item_country, "country_name")
+    bins = reports.duration_histogram(spark, reports.trial_durations(latest)).select(
         F.lit("durations").alias("figure"),
         F.col("bin").cast("string").alias("label"),
         F.lit(None).cast("string").alias("sublabel"),
@@ -166,11 +181,9 @@ def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = [
         total,
         type_phase,
-        ranked("top_conditions", top_conditions(spark, source_dir), "condition_name"),
-        ranked("top_countries", top_countries(spark, source_dir), "country_name"),
-        ranked(
-            "top_completed_interventions", top_completed_interventions(spark, source_dir), "intervention_name"
-        ),
+        ranked("top_conditions", reports.top_k(conditions, "condition_name", "trial_count", 10), "condition_name"),
+        ranked("top_countries", reports.top_k(countries, "country_name", "trial_count", 10), "country_name"),
+        ranked("top_completed_interventions", _top_completed(clean, latest, 10), "intervention_name"),
         bins,
     ]
     out = parts[0]
