@@ -10,7 +10,7 @@ from trialhouse.functions.conditions import canonical_condition
 from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.keys import INT31, WIDE, text_key
 from trialhouse.functions.lists import item_category, item_country, list_items, strip_spaces
-from trialhouse.functions.numbers import DECIMAL_NUMBER, INTEGER_NUMBER
+from trialhouse.functions.numbers import DECIMAL_NUMBER, INTEGER_NUMBER, is_decimal_number
 from trialhouse.functions.privacy import personal_matches, redact_text
 from trialhouse.operators.joins import broadcast_if_small
 
@@ -169,7 +169,7 @@ def quarantine_reasons(clean: DataFrame) -> Column:
         ("missing_key", nct.isNull()),
         ("bad_key", nct.isNotNull() & ~nct.rlike(REGISTRY_NUMBER)),
         ("bad_date", bad_date),
-        ("bad_enrollment", F.col("enrollment").isNotNull() & ~F.col("enrollment").rlike(DECIMAL_NUMBER)),
+        ("bad_enrollment", F.col("enrollment").isNotNull() & ~is_decimal_number("enrollment")),
     ]
     flags = F.array(*[F.when(ok, F.lit(reason)) for reason, ok in checks])
     return F.filter(flags, lambda r: r.isNotNull())

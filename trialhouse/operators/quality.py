@@ -99,11 +99,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _labels(table: str, column: str, kind: str, names: dict[str, str] | None) -> list[Column]:
-    shown = (names or {}).get(table, table)
-    return [F.lit(shown).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("check_kind")]
-
-
 def repeated_values(df: DataFrame, column: str, by: tuple = ()) -> DataFrame:
     """(by..., value, occurrences) for each non-NULL value occurring more than once."""
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, F.col(column).alias("value")).agg(
@@ -184,6 +179,9 @@ def check_results(tables: dict[str, DataFrame], names: dict[str, str] | None = N
     SELECT {group_cols}t, c, k, CAST(max(failures) AS BIGINT) AS failures FROM results GROUP BY {group_cols}t, c, k
     """
     out = spark.sql(sql)
+    # the statement is analysed; its views are no longer needed
+    for name in view.values():
+        spark.catalog.dropTempView(name)
     shown = names or {}
     table_name = F.col("t")
     for model_name, shown_name in shown.items():
@@ -282,13 +280,6 @@ def constraint_violations(tables: dict[str, DataFrame], by: tuple = ()) -> DataF
 # rows keeps the cost of checking a delivery proportional to the delivery.
 
 
-def _with_matching(prod: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """The new rows' column plus the published values equal to one of them."""
-    new_values = new.select(column)
-    matching = prod.select(column).join(new_values.where(F.col(column).isNotNull()).distinct(), column, "left_semi")
-    return new_values.unionByName(matching)
-
-
 KEY_CLASHES = "key_clashes"
 
 
@@ -393,7 +384,11 @@ def new_row_measures(
         {nl.join(per_table + defaults + clash_parts)}
     )
     """
-    return [spark.sql(q) for q in (uniques, orphans, counts)]
+    parts = [spark.sql(q) for q in (uniques, orphans, counts)]
+    # the statements are analysed; their views are no longer needed
+    for name in [*views.values(), *([staged_view] if staged_trials is not None else [])]:
+        spark.catalog.dropTempView(name)
+    return parts
 
 
 def summarize_measures(measures: list) -> tuple[list[tuple], list[tuple], dict[str, int]]:
