@@ -8,14 +8,14 @@ Two forms exist, both ``bigint``:
 * ``wide`` (the default): the first 15 hex digits of the MD5 of the text's
   UTF-8 bytes, a non-negative 60-bit integer.  Collisions stay unlikely far
   beyond a billion distinct texts.
-* ``int31``: the 31-bit key of the original loader, kept for matching keys it
-  issued.  With ``u`` the first 8 hex digits as an unsigned integer, the key
+* ``int31``: the legacy 31-bit key, kept for matching keys already issued in
+  that form.  With ``u`` the first 8 hex digits as an unsigned integer, the key
   is ``u`` below 2^31 and ``2^32 - u`` otherwise.  It collides already at tens
   of thousands of trials.
 
 Link rows are keyed by the key of ``"<left key>:<right key>"`` in decimal.  In
-``int31`` mode the two decimals are joined with no separator, as the original
-loader did, so that its link keys can be matched too.
+``int31`` mode the two decimals are joined with no separator, as legacy link
+keys were built, so that those can be matched too.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-# Texts the registry loader reads as a missing value (the pandas CSV defaults).
+# Texts read as a missing value: the default missing-value texts of common CSV readers.
 # Matching is exact: case and surrounding spaces matter.
 MISSING_MARKERS = (
     "",

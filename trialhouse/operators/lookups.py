@@ -2,7 +2,7 @@
 
 The model normally computes keys in place, since every key is a function of
 its label.  When dimension tables come from elsewhere (keys issued by
-another loader, curated labels), rows are matched to them by joins instead:
+elsewhere, curated labels), rows are matched to them by joins instead:
 labels to keys, exploded items to trials and dimensions, raw labels through a
 mapping, intervention items through their category.  Dimensions are joined
 as they are; Spark picks broadcast or shuffle joins from their measured size.

@@ -132,7 +132,7 @@ def key_collision_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The storage type the loader gives each text column of the export."""
+    """The storage type each text column of the export is landed with."""
     return column_types(load_clean_export(spark, source_dir))
 
 

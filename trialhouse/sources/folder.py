@@ -1,7 +1,7 @@
 """Loading a folder of delivered registry CSV files into raw tables.
 
 Each ``*.csv`` file becomes (or is appended to) the raw table named after the
-file.  Column and table names follow the loader's identifier rule, missing
+file.  Column and table names follow the identifier rule, missing
 markers become NULL before types are chosen, and every load proves that the
 rows written equal the records parsed.
 """
