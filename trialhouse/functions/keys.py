@@ -6,8 +6,9 @@ compute a key in place instead of looking it up in a dimension.
 Two forms exist, both ``bigint``:
 
 * ``wide`` (the default): the first 15 hex digits of the MD5 of the text's
-  UTF-8 bytes, a non-negative 60-bit integer.  Collisions stay unlikely far
-  beyond a billion distinct texts.
+  UTF-8 bytes, a non-negative 60-bit integer.  About n^2 / 2^61 collisions
+  are expected among n distinct texts: unlikely up to hundreds of millions,
+  which is why the uniqueness checks keep running.
 * ``int31``: the legacy 31-bit key, kept for matching keys already issued in
   that form.  With ``u`` the first 8 hex digits as an unsigned integer, the key
   is ``u`` below 2^31 and ``2^32 - u`` otherwise.  It collides already at tens
