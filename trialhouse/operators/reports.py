@@ -307,3 +307,19 @@ def top_lead_sponsors(latest_with_sponsors: DataFrame, k: int = 10) -> DataFrame
     )
     counts = named.groupBy("sponsor_name").agg(F.count(F.lit(1)).alias("trial_count"))
     return top_k(counts, "sponsor_name", "trial_count", k)
+
+
+def enrollment_by_phase(latest_labelled: DataFrame) -> DataFrame:
+    """Planned participants of current trials per study type and phase (NULL names kept as groups).
+
+    The median is exact: Spark keeps a count per distinct enrollment value,
+    and distinct enrollments are few even when one phase holds most trials.
+    """
+    e = F.col("enrollment")
+    return latest_labelled.groupBy("study_type_name", "phase_name").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.count(e).alias("trials_with_enrollment"),
+        F.sum(e).cast("bigint").alias("total_enrollment"),
+        F.avg(e).cast("double").alias("mean_enrollment"),
+        F.median(e).cast("double").alias("median_enrollment"),
+    )

@@ -196,3 +196,8 @@ def top_lead_sponsors(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     """The k lead sponsors with the most current trials."""
     latest = latest_versions(load_clean_export(spark, source_dir), extra=("sponsor_collaborators",))
     return reports.top_lead_sponsors(latest, k)
+
+
+def enrollment_by_phase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned participants per study type and phase over current trials."""
+    return reports.enrollment_by_phase(_latest(spark, source_dir, with_labels=True))
