@@ -9,6 +9,7 @@ rows written equal the records parsed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,12 +80,29 @@ def load_csv_file(spark: SparkSession, path: str, raw_root: str, mode: str = FAI
     return {"file_name": file_name, "table_name": table_name, "records_read": records, "rows_written": written}
 
 
-def ingest_folder(spark: SparkSession, folder: str, raw_root: str, mode: str = FAILFAST) -> DataFrame:
-    """Load every CSV file of a folder into its raw table; one report row per file."""
+def ingest_folder(
+    spark: SparkSession, folder: str, raw_root: str, mode: str = FAILFAST, concurrent_tables: int = 8
+) -> DataFrame:
+    """Load every CSV file of a folder into its raw table; one report row per file.
+
+    A multi-line CSV file is parsed by a single task, so files are loaded
+    side by side: up to ``concurrent_tables`` raw tables at once.  Files that
+    go to the same table load one after another, which keeps each file's
+    count of written rows exact.
+    """
     paths = list_csv_files(spark, folder)
     if not paths:
         raise EmptyFolderError(f"no CSV file to load in {folder}")
-    report = [load_csv_file(spark, p, raw_root, mode) for p in paths]
+    by_table: dict[str, list[str]] = {}
+    for path in paths:
+        by_table.setdefault(safe_identifier(path.rstrip("/").rsplit("/", 1)[-1]), []).append(path)
+
+    def load_table(table_paths: list[str]) -> list[dict]:
+        return [load_csv_file(spark, p, raw_root, mode) for p in table_paths]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_tables, len(by_table)))) as pool:
+        loaded = list(pool.map(load_table, by_table.values()))
+    report = sorted((r for rows in loaded for r in rows), key=lambda r: r["file_name"])
     return spark.createDataFrame(
         [(r["file_name"], r["table_name"], r["records_read"], r["rows_written"]) for r in report],
         "file_name string, table_name string, records_read bigint, rows_written bigint",
