@@ -245,3 +245,15 @@ def test_nan_becomes_null(spark):
 
     df = spark.createDataFrame([(float("nan"), "NA"), (1.5, "x")], "v double, t string")
     assert [tuple(r) for r in normalize_nulls(df).collect()] == [(None, None), (1.5, "x")]
+
+
+def test_two_watermark_runs_publish_what_one_build_publishes(spark):
+    raw = three_deliveries(spark)
+    whole = Warehouse(spark, fresh_root())
+    whole.run(raw)
+    wh = Warehouse(spark, fresh_root())
+    first = wh.run(raw.where(F.col("file_id") <= 2), landed_after=wh.watermark(), run_no=1)
+    second = wh.run(raw, landed_after=wh.watermark(), run_no=2)
+    assert [o["file_id"] for o in first] == [1, 2] and [o["file_id"] for o in second] == [3]
+    for t in ("trial", "trial_condition", "country"):
+        assert as_multiset(wh.table(t).collect()) == as_multiset(whole.table(t).collect())
