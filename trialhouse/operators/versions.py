@@ -34,13 +34,21 @@ VERSION_COLUMNS = (
 )
 
 
-def newest_first() -> list[Column]:
-    """Sort order that puts the newest version of a trial first."""
-    return [
+def newest_first(tiebreak: list[str] | None = None) -> list[Column]:
+    """Sort order that puts the newest version of a trial first.
+
+    With ``tiebreak`` columns, versions still tied are ordered by a hash of
+    those columns, so the same input always gives the same pick, whatever
+    the partitioning.
+    """
+    order = [
         F.col("last_update_posted_at").desc_nulls_last(),
         F.col("landed_at").desc(),
         F.col("file_id").desc(),
     ]
+    if tiebreak:
+        order.append(F.xxhash64(*[F.col(c) for c in tiebreak]).asc())
+    return order
 
 
 def trial_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = False, extra: tuple = ()) -> DataFrame:
@@ -68,13 +76,14 @@ def latest_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = Fals
     no partition of that shuffle is hot.
     """
     versions = trial_versions(clean, mode, with_labels, extra)
-    w = Window.partitionBy("nct_number").orderBy(*newest_first())
+    w = Window.partitionBy("nct_number").orderBy(*newest_first(list(VERSION_COLUMNS)))
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def newest_per_trial(versions: DataFrame, prefer: str | None = None) -> DataFrame:
     """Keep each registry number's newest row; ``prefer`` breaks exact ties (lower wins)."""
-    order = newest_first() + ([F.col(prefer).asc()] if prefer else [])
+    tiebreak = [c for c in VERSION_COLUMNS if c in versions.columns]
+    order = newest_first()[:3] + ([F.col(prefer).asc()] if prefer else []) + newest_first(tiebreak)[3:]
     w = Window.partitionBy("nct_number").orderBy(*order)
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
