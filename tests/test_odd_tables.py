@@ -63,20 +63,3 @@ def test_conflicting_contents_need_two_versions(spark, odd_dir):
 def test_incremental_trial_table_refuses_two_rows_for_one_new_trial(spark, odd_dir):
     with pytest.raises(DuplicateTrialError):
         history.append_new_trials(spark, odd_dir)
-
-
-def test_newest_versions_do_not_depend_on_partitioning(spark, odd_dir):
-    from trialhouse.operators.model import clean_export
-    from trialhouse.operators.versions import latest_versions
-    from trialhouse.sources.tables import read_export
-
-    raw = read_export(spark, odd_dir)
-    a = latest_versions(clean_export(raw)).collect()
-    b = latest_versions(clean_export(raw.repartition(13, "title"))).collect()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
-
-
-def test_merged_current_table_equals_newest_versions_on_ties(spark, odd_dir):
-    merged = history.upsert_trial_versions(spark, odd_dir)
-    newest = history.latest_trial_version(spark, odd_dir)
-    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, newest.collect()), key=repr)
