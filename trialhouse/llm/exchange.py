@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.texts import keyed_texts
+from trialhouse.llm.texts import SLICE_BYTES, keyed_texts
 
 BLOCK_BYTES = 8 << 20
 Columns = dict[str, np.ndarray]
@@ -29,9 +29,15 @@ _MESSAGE = "shard long, block long, payload binary"
 
 
 def pack(columns: Columns) -> bytes:
-    """Arrays as one compressed value."""
+    """Arrays as one compressed value.
+
+    ``key`` is stored as differences, small where keys ascend; all numbers are stored
+    byte by byte in turn, so that the many high bytes that are zero take no room.
+    """
+    columns = {name: np.diff(a, prepend=a.dtype.type(0)) if name == "key" else a for name, a in columns.items()}
     head = json.dumps([[name, a.dtype.str, len(a)] for name, a in columns.items()]).encode()
-    body = b"".join([len(head).to_bytes(4), head, *(np.ascontiguousarray(a).tobytes() for a in columns.values())])
+    planes = (np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in columns.values())
+    body = b"".join([len(head).to_bytes(4), head, *planes])
     return len(body).to_bytes(8) + pa.compress(body, "zstd", asbytes=True)
 
 
@@ -40,8 +46,10 @@ def unpack(payload: bytes) -> Columns:
     at = 4 + int.from_bytes(body[:4])
     out = {}
     for name, kind, n in json.loads(body[4:at]):
-        out[name] = np.frombuffer(body, kind, n, at)
-        at += out[name].nbytes
+        size = np.dtype(kind).itemsize
+        values = np.ascontiguousarray(np.frombuffer(body, np.uint8, n * size, at).reshape(size, n).T).reshape(-1).view(kind)
+        out[name] = np.cumsum(values, dtype=values.dtype) if name == "key" else values
+        at += n * size
     return out
 
 
@@ -63,6 +71,18 @@ class Block:
         return cls([r[0] for r in rows], [r[1] for r in rows])
 
 
+def sliced_texts(block: Block) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in slices of bounded size, each with the place of its first text."""
+    begin = size = 0
+    for i, text in enumerate(block.texts):
+        if size and size + len(text) > SLICE_BYTES:
+            yield begin, block.texts[begin:i]
+            begin, size = i, 0
+        size += len(text)
+    if block.texts:
+        yield begin, block.texts[begin:]
+
+
 class Blocks:
     """All documents (doc_id, text) in blocks of about ``BLOCK_BYTES`` of text."""
 

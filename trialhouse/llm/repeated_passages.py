@@ -15,7 +15,6 @@ smaller doc_id. Finding and removing them takes three steps:
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,24 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, same_key_runs, unpack
-from trialhouse.llm.texts import SLICE_BYTES, window_hashes, word_hashes
+from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, same_key_runs, sliced_texts, unpack
+from trialhouse.llm.texts import window_hashes, word_hashes
 
 PHRASE_WORDS = 8
 
 
-def sliced_texts(block: Block) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts in slices of bounded size, each with the place of its first text."""
-    begin = size = 0
-    for i, text in enumerate(block.texts):
-        if size and size + len(text) > SLICE_BYTES:
-            yield begin, block.texts[begin:i]
-            begin, size = i, 0
-        size += len(text)
-    if block.texts:
-        yield begin, block.texts[begin:]
-
-
 def block_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the block and where each text begins among them."""
     parts = [word_hashes(texts, lower=False) for _, texts in sliced_texts(block)]
