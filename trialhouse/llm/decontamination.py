@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.texts import PLAIN, keyed_texts, slices
+from trialhouse.llm.texts import PLAIN, filter_rows, keyed_texts, slices
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -57,6 +57,24 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return chars[edges[::2]], chars[edges[1::2]]
 
 
+def benchmark_items(benchmark: DataFrame) -> list[tuple[int, bytes]]:
+    """Ids and texts of the test set."""
+    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary")).distinct()
+    return [(r[0], bytes(r[1])) for r in rows.toLocalIterator()]
+
+
+def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that hold no window of a benchmark item."""
+    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark))
+
+    def judge():
+        automaton = passage_automaton(items.value, window)
+        clean = lambda text: automaton is None or next(automaton.iter(f" {b' '.join(plain_words(text)).decode('latin-1')} "), None) is None
+        return lambda texts: list(map(clean, texts))
+
+    return filter_rows(docs, judge)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Benchmark passages in each of ``docs`` (doc_id, text).
 
@@ -67,8 +85,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     empty items match nothing. Items with equal texts are all reported. The test
     set is held in every task's memory, as one automaton needs.
     """
-    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary")).distinct()
-    items = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in rows.toLocalIterator()])
+    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = passage_automaton(items.value, window)

@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.llm import credentials, decontamination, language, privacy, token_automaton, toxicity, vector_search
+from trialhouse.llm import credentials, decontamination, jaccard_join, language, language_model, privacy, repeated_passages, token_automaton, toxicity, vector_search
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -29,6 +29,21 @@ def surrogate_key() -> bytes:
     return os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
 
 
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    return repeated_passages.repeated_passage_report(read(spark, source_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of every document under links between near copies."""
+    return jaccard_join.link_similar(read(spark, source_dir, "documents"))
+
+
+def document_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four fifths of them."""
+    return language_model.score_documents(read(spark, source_dir, "documents"))
+
+
 def toxic_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = read(spark, source_dir, "documents")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.texts import keyed_texts, slices
+from trialhouse.llm.texts import filter_rows, keyed_texts, slices
 
 GRAMS = 1 << 13
 _CODE = np.zeros(256, np.uint32)
@@ -143,6 +143,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return keyed_texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose language is identified, that is, not rejected."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_rows(docs, lambda: lambda texts: [not rejected for *_, rejected in shared.value.predict(texts)])
+
+
 def fold(key: str = "doc_id") -> Column:
     """Which of five folds a document is in, by the CRC-32 of its id as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5

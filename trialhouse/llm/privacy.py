@@ -164,6 +164,19 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return out.selectExpr("doc_id", "if(missing, null, text) text", "entities")
 
 
+def rewrite_rows(docs: DataFrame, key: bytes) -> DataFrame:
+    """The rows of ``docs``, with all their columns, with surrogates in ``text``."""
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surrogates = Surrogates(key)
+        for part in slices(batches):
+            texts = [t if t is None else surrogates.rewrite(t)[0] for t in part["text"].to_pylist()]
+            place = part.schema.get_field_index("text")
+            yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
+
+    return docs.mapInArrow(rewrite, docs.schema)
+
+
 def surrogate_texts(docs: DataFrame, key: bytes) -> DataFrame:
     """Every document with surrogates for its personal data and the number of entities."""
     return replace_personal_data(docs, key).selectExpr("doc_id", "text", "cast(size(entities) as long) n_entities", "entities")

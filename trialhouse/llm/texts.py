@@ -7,7 +7,7 @@ is the word definition all operators here share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,3 +96,18 @@ def lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.List
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def filter_rows(docs: DataFrame, judge: Callable[[], Callable[[list[bytes]], list[bool]]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is judged worth keeping.
+
+    ``judge`` is called once per task and returns the judge of texts; it gets null as
+    an empty text.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judged = judge()
+        for part in slices(batches):
+            yield part.filter(pa.array(judged([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
