@@ -31,10 +31,10 @@ _MESSAGE = "shard long, block long, payload binary"
 def pack(columns: Columns) -> bytes:
     """Arrays as one compressed value.
 
-    ``key`` is stored as differences, small where keys ascend; all numbers are stored
+    ``key`` and ``asked`` are stored as differences, small where they ascend; all numbers are stored
     byte by byte in turn, so that the many high bytes that are zero take no room.
     """
-    columns = {name: np.diff(a, prepend=a.dtype.type(0)) if name == "key" else a for name, a in columns.items()}
+    columns = {name: np.diff(a, prepend=a.dtype.type(0)) if name in ("key", "asked") else a for name, a in columns.items()}
     head = json.dumps([[name, a.dtype.str, len(a)] for name, a in columns.items()]).encode()
     planes = (np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in columns.values())
     body = b"".join([len(head).to_bytes(4), head, *planes])
@@ -48,7 +48,7 @@ def unpack(payload: bytes) -> Columns:
     for name, kind, n in json.loads(body[4:at]):
         size = np.dtype(kind).itemsize
         values = np.ascontiguousarray(np.frombuffer(body, np.uint8, n * size, at).reshape(size, n).T).reshape(-1).view(kind)
-        out[name] = np.cumsum(values, dtype=values.dtype) if name == "key" else values
+        out[name] = np.cumsum(values, dtype=values.dtype) if name in ("key", "asked") else values
         at += n * size
     return out
 
@@ -58,6 +58,15 @@ def joined(parts: list[Columns]) -> Columns:
     return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]} if parts else {}
 
 
+def read_answers(told: pa.Table) -> list[Columns]:
+    """The answers to a block by shard, each entry with its ``shard``."""
+    out = []
+    for shard, payload in sorted(zip(told["shard"].to_pylist(), told["payload"].to_pylist(), strict=True)):
+        columns = unpack(payload)
+        out.append(columns | {"shard": np.full(len(next(iter(columns.values()))), shard)})
+    return out
+
+
 @dataclass
 class Block:
     """Documents of a block, by id and then text, so that every step sees one order."""
@@ -97,7 +106,7 @@ class Blocks:
         shards = self.number
 
         def send(table: pa.Table, told: pa.Table | None = None) -> pa.Table:
-            columns = questions(Block.of(table), [unpack(p) for p in told["payload"].to_pylist()] if told else [])
+            columns = questions(Block.of(table), read_answers(told) if told else [])
             shard = columns["key"] % np.uint64(shards)
             order = np.argsort(shard, kind="stable")
             ends = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
@@ -118,13 +127,15 @@ def answer(messages: DataFrame, facts: Callable[[Columns], Columns]) -> DataFram
     """One message back to each block.
 
     ``facts`` gets the entries of a shard with their ``block``, in a fixed order, and
-    returns the entries to send, with ``block``.
+    returns the entries to send, with ``block``. To name a key in fewer bytes it may
+    send ``asked``, the entry's place in the block's message; see ``asked_keys``.
     """
 
     def reply(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["block"].to_pylist(), table["payload"].to_pylist(), strict=True))
         parts = [unpack(p) for _, p in rows]
-        found = facts(joined(parts) | {"block": np.repeat([b for b, _ in rows], [len(p["key"]) for p in parts])})
+        sizes = [len(p["key"]) for p in parts]
+        found = facts(joined(parts) | {"block": np.repeat([b for b, _ in rows], sizes), "asked": np.concatenate([np.arange(n, dtype=np.uint32) for n in sizes])})
         order = np.argsort(found["block"], kind="stable")
         to = found["block"][order]
         payloads = []
@@ -136,6 +147,14 @@ def answer(messages: DataFrame, facts: Callable[[Columns], Columns]) -> DataFram
     return messages.groupBy("shard").applyInArrow(reply, _MESSAGE)
 
 
+def asked_keys(keys: np.ndarray, messages: list[Columns]) -> np.ndarray:
+    """Which of the ``keys`` that a block asked about each ``asked`` of the answers means, one message per shard."""
+    shard = keys % np.uint64(max(1, len(messages)))
+    order = np.argsort(shard, kind="stable")
+    begins = np.searchsorted(shard[order], np.arange(len(messages), dtype=np.uint64))
+    return order[np.concatenate([np.zeros(0, np.int64), *(begins[int(m["shard"][0])] + m["asked"].astype(np.int64) for m in messages if len(m["asked"]))])]
+
+
 def same_key_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts equal keys together, keeping theirs, and where each run of them begins."""
     order = np.argsort(keys, kind="stable")

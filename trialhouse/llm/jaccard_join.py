@@ -6,8 +6,9 @@ join works on groups instead of documents:
 
 1. Documents with equal sets form a class, classes of equal size and prefix a group. Only
    groups, each once, look for others with a shingle of their prefix in common.
-2. Each group is first compared with the one that most of its prefix points to. That
-   finds large families of near copies through one comparison per member.
+2. Each group is first compared with a few partners, drawn at random from those with which
+   it shares a shingle. That joins large families of near copies by a few comparisons
+   per member.
 3. Groups are expanded to their classes. Pairs that share enough of their prefixes and
    are not in one component yet are compared too, so no link between components is lost.
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.llm.components import connected_components
-from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, same_key_runs, sliced_texts, unpack
+from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, read_answers, sliced_texts
 from trialhouse.llm.texts import mix, window_hashes, word_hashes
 from trialhouse.sources.storage import new_work_dir
 
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILAR, OF = 3, 4
 #: Shingles put last in the order, the most frequent ones. The number changes the work, not the result.
 FREQUENT = 1 << 18
+#: Groups with which each is compared before the rest; changes the work, not the result.
+PARTNERS = 8
 _LAST = np.uint64(1 << 63)
 
 
@@ -102,19 +105,22 @@ def _classes(entries: Columns) -> Columns:
 
 
 def _shared(entries: Columns) -> Columns:
-    """For each shingle in several prefixes, who holds it and the first of them."""
-    order, runs = same_key_runs(entries["key"])
-    sizes = np.diff(np.append(runs, len(order)))
-    first = np.repeat(np.minimum.reduceat(entries["doc"][order], runs) if len(runs) else entries["doc"], sizes)
+    """For each shingle in several prefixes, who holds it, each with a partner: the next in a ring of random order."""
+    order = np.lexsort([mix(entries["doc"].view(np.uint64) ^ entries["key"]), entries["key"]])
+    key, doc = entries["key"][order], entries["doc"][order]
+    runs = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    sizes = np.diff(np.append(runs, len(key)))
+    partner = np.roll(doc, -1)
+    partner[runs + sizes - 1] = doc[runs]
     kept = np.repeat(sizes > 1, sizes)
-    return {"key": entries["key"][order][kept], "doc": entries["doc"][order][kept], "first": first[kept], "block": entries["block"][order][kept]}
+    return {"key": key[kept], "doc": doc[kept], "partner": partner[kept], "block": entries["block"][order][kept]}
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
     """One row per document: its class leader, and for leaders with candidates what the join needs.
 
-    ``tokens`` are the prefix shingles that other groups hold, ``partner`` the group that most
-    of them point to, ``head`` the group's first document.
+    ``tokens`` are the prefix shingles that other groups hold and their places in the order, ``partners`` a few of those
+    groups, ``head`` the group's first document.
     """
     blocks = Blocks(docs)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(blocks))
@@ -139,30 +145,30 @@ def group_documents(docs: DataFrame) -> DataFrame:
     def report(table: pa.Table, told: pa.Table) -> pa.Table:
         block = Block.of(table)
         sets = Sets(block, frequent.value)
-        messages = [unpack(p) for p in told["payload"].to_pylist()]
-        classes, shared = joined([m for m in messages if "head" in m]), joined([m for m in messages if "first" in m])
+        messages = read_answers(told)
+        classes, shared = joined([m for m in messages if "head" in m]), joined([m for m in messages if "partner" in m])
         known = {w: row for w, *row in zip(*(classes[c].tolist() for c in ("whole", "leader", "head", "mixed")), strict=True)}
         order = np.argsort(shared["doc"], kind="stable")
         holders = shared["doc"][order]
         rows = []
         for i, (doc, whole) in enumerate(zip(block.ids, sets.whole.tolist(), strict=True)):
-            row = {"doc_id": doc, "n_shingles": int(sets.sizes[i]), "leader": doc, "head": None, "partner": None, "tokens": None, "text": None}
+            row = {"doc_id": doc, "n_shingles": int(sets.sizes[i]), "leader": doc, "head": None, "partners": None, "tokens": None, "text": None}
             if sets.sizes[i] and doc is not None:
                 row["leader"], head, mixed = known[whole]
                 mine = order[np.searchsorted(holders, doc) : np.searchsorted(holders, doc, "right")] if doc == head else order[:0]
                 if row["leader"] == doc and (mixed or len(mine)):
-                    firsts, votes = np.unique(shared["first"][mine], return_counts=True)
-                    votes = votes * (firsts != doc)
-                    row |= {"head": head, "partner": int(firsts[votes.argmax()]) if votes.any() else None, "text": block.texts[i]}
-                    row["tokens"] = [*shared["key"][mine].view(np.int64).tolist()]
+                    partners, votes = np.unique(shared["partner"][mine], return_counts=True)
+                    row |= {"head": head, "partners": partners[np.argsort(-votes, kind="stable")[:PARTNERS]].tolist(), "text": block.texts[i]}
+                    places = np.searchsorted(sets.prefixes[i], shared["key"][mine])
+                    row["tokens"] = [{"token": t, "place": p} for t, p in zip(shared["key"][mine].view(np.int64).tolist(), places.tolist(), strict=True)]
             rows.append(row)
         return pa.Table.from_pylist(rows, schema)
 
     long = pa.int64()
-    schema = pa.schema([("doc_id", long), ("n_shingles", long), ("leader", long), ("head", long), ("partner", long), ("tokens", pa.list_(long)), ("text", pa.binary())])
+    schema = pa.schema([("doc_id", long), ("n_shingles", long), ("leader", long), ("head", long), ("partners", pa.list_(long)), ("tokens", pa.list_(pa.struct([("token", long), ("place", long)]))), ("text", pa.binary())])
     classes = answer(blocks.ask(ask_classes), _classes)
     shared = answer(blocks.ask(ask_partners, classes), _shared)
-    return blocks.with_answers(report, classes.unionByName(shared), "doc_id long, n_shingles long, leader long, head long, partner long, tokens array<long>, text binary")
+    return blocks.with_answers(report, classes.unionByName(shared), "doc_id long, n_shingles long, leader long, head long, partners array<long>, tokens array<struct<token:long,place:long>>, text binary")
 
 
 def verify_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -185,21 +191,24 @@ def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of classes in different components that share enough of their prefixes to be similar.
 
     Shingles whose holders are all in one component are dropped before any pair is formed.
+    Two sets of x and y shingles that are similar share at least ceil(s/(1+s) (x+y)). So
+    many must follow the first one that they share, in both sets; and all but the last
+    ones of the longer set lie in both prefixes.
     """
-    heads = candidates.where("doc_id = head").select("head", F.explode("tokens").alias("token"))
-    members = candidates.select("doc_id", "n_shingles", "head")
-    same_group = members.selectExpr("doc_id", "n_shingles", "head token", "1000000000 weight", "true by_group")
-    held = heads.join(members, "head").selectExpr("doc_id", "n_shingles", "token", "1 weight", "false by_group").union(same_group)
+    heads = candidates.where("doc_id = head").select("head", F.inline("tokens"))
+    members = candidates.select("doc_id", F.col("n_shingles").alias("n"), "head")
+    same_group = members.selectExpr("doc_id", "n", "head", "head token", "0L place", "true by_group")
+    held = heads.join(members, "head").selectExpr("doc_id", "n", "head", "token", "place", "false by_group").union(same_group)
     held = held.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = held.groupBy("token", "by_group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token", "by_group")
+    several = held.groupBy("token", "by_group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token", "by_group")
     held = held.join(several, ["token", "by_group"])
-    one, two = held.alias("one"), held.alias("two")
-    meet = F.expr(f"one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component and {OF} * least(one.n_shingles, two.n_shingles) >= {SIMILAR} * greatest(one.n_shingles, two.n_shingles)")
-    pairs = one.join(two, meet).groupBy(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
-    pairs = pairs.agg(F.sum("one.weight").alias("common"), F.first("one.n_shingles").alias("x"), F.first("two.n_shingles").alias("y"))
-    # Similar sets share ceil(s/(1+s) (x+y)) shingles; all but the longer one's rest lie in both prefixes.
-    least = F.expr(f"ceil({SIMILAR} * (x + y) / {SIMILAR + OF}) - ceil({SIMILAR} * greatest(x, y) / {OF}) + 1")
-    return pairs.where(F.col("common") >= least).select("a", "b")
+    needed = f"ceil({SIMILAR} * (one.n + two.n) / {SIMILAR + OF})"
+    meet = F.expr(f"""one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component
+        and {OF} * least(one.n, two.n) >= {SIMILAR} * greatest(one.n, two.n) and least(one.n - one.place, two.n - two.place) >= {needed}""")
+    pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.doc_id a", "two.doc_id b", "one.head head_a", "two.head head_b", f"{needed} - ceil({SIMILAR} * greatest(one.n, two.n) / {OF}) + 1 least").distinct()
+    shared = lambda side: candidates.where("doc_id = head").selectExpr(f"head head_{side}", f"tokens.token shared_{side}")
+    pairs = pairs.join(shared("a"), "head_a").join(shared("b"), "head_b")
+    return pairs.where("head_a = head_b or size(array_intersect(shared_a, shared_b)) >= least").select("a", "b")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -221,7 +230,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     grouped = keep(group_documents(docs), "grouped")
     candidates = grouped.where("text is not null").dropDuplicates(["doc_id"])
     texts = candidates.select("doc_id", "text")
-    near = candidates.selectExpr("doc_id a", "if(doc_id = head, partner, head) b").where("b is not null and a <> b")
+    near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
     links = keep(verify_links(near, texts), "near")
     others = keep(verify_links(open_pairs(candidates.drop("text"), connected_components(links)), texts), "others")
     components = connected_components(links.union(others)).selectExpr("node leader", "component component_id")

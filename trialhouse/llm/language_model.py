@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, same_key_runs, sliced_texts, unpack
+from trialhouse.llm.exchange import Block, Blocks, Columns, answer, asked_keys, joined, read_answers, same_key_runs, sliced_texts
 from trialhouse.llm.texts import mix, word_hashes
 
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -94,11 +94,11 @@ class Tokens:
         self.pair_count = np.bincount(self.pair, self.train, len(self.pairs)).astype(np.int64)
         self.count = np.bincount(self.token, self.train, len(self.words)).astype(np.int64)
 
-    def pair_tables(self, told: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def pair_tables(self, messages: list[Columns]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Customers and tables of each pair in the corpus, and whether this block accounts for it."""
         count, own = self.pair_count.copy(), self.pair_count > 0
         tables = np.repeat(np.minimum(count, 1)[None], SAMPLES, 0)
-        at = np.searchsorted(self.pairs, told["key"])
+        at, told = asked_keys(self.pairs, messages), joined(messages)
         count[at], own[at] = told["count"], told["own"]
         for m in range(SAMPLES):
             tables[m, at] = told[f"tables{m}"]
@@ -117,7 +117,7 @@ def seat_pairs(entries: Columns) -> Columns:
     """Tables of the pairs. A pair's only occurrence has one table, which its block knows without an answer."""
     order, runs = same_key_runs(entries["key"])
     if not len(runs):
-        return {"key": entries["key"], "block": entries["block"], "count": np.zeros(0, np.uint32), "own": np.zeros(0, bool)} | {f"tables{m}": np.zeros(0, np.uint32) for m in range(SAMPLES)}
+        return {"asked": entries["asked"], "block": entries["block"], "count": np.zeros(0, np.uint32), "own": np.zeros(0, bool)} | {f"tables{m}": np.zeros(0, np.uint32) for m in range(SAMPLES)}
     sizes = np.diff(np.append(runs, len(order)))
     own_count = entries["count"][order].astype(np.int64)
     total = np.add.reduceat(own_count, runs)
@@ -132,12 +132,12 @@ def seat_pairs(entries: Columns) -> Columns:
     own = np.where(told > 1, first, False)
     kept = order[sent]
     spread = lambda a: np.repeat(a, sizes)[sent].astype(np.uint32)
-    return {"key": entries["key"][kept], "block": entries["block"][kept], "count": spread(total), "own": own[sent]} | {f"tables{m}": spread(tables[m]) for m in range(SAMPLES)}
+    return {"asked": entries["asked"][kept], "block": entries["block"][kept], "count": spread(total), "own": own[sent]} | {f"tables{m}": spread(tables[m]) for m in range(SAMPLES)}
 
 
 def ask_words(block: Block, told: list[Columns]) -> Columns:
     tokens = Tokens(block)
-    _, tables, own = tokens.pair_tables(joined(told))
+    _, tables, own = tokens.pair_tables(told)
     out = {"key": tokens.words, "count": tokens.count.astype(np.uint32)}
     for m in range(SAMPLES):
         out[f"sent{m}"] = np.bincount(tokens.pair_token, tables[m] * own, len(tokens.words)).astype(np.uint32)
@@ -146,14 +146,16 @@ def ask_words(block: Block, told: list[Columns]) -> Columns:
 
 
 def seat_words(entries: Columns) -> Columns:
-    """Counts and tables of the words; an entry with key 0 tells each block the shard's totals."""
+    """Counts and tables of the words in the order asked; one more entry at the end has the shard's totals."""
     order, runs = same_key_runs(entries["key"])
     sizes = np.diff(np.append(runs, len(order)))
-    total = {name: np.add.reduceat(a[order].astype(np.int64), runs) if len(runs) else np.zeros(0, np.int64) for name, a in entries.items() if name not in ("key", "block")}
+    total = {name: np.add.reduceat(a[order].astype(np.int64), runs) if len(runs) else np.zeros(0, np.int64) for name, a in entries.items() if name not in ("key", "block", "asked")}
     blocks = np.unique(entries["block"])
     kinds = int((total["count"] > 0).sum())
-    out = {"key": np.concatenate([entries["key"][order], np.zeros(len(blocks), np.uint64)]), "block": np.concatenate([entries["block"][order], blocks])}
-    add = lambda values, one: np.concatenate([np.repeat(values, sizes), np.full(len(blocks), one)])
+    back = np.empty(len(order), np.int64)
+    back[order] = np.repeat(np.arange(len(runs)), sizes)
+    out = {"block": np.concatenate([entries["block"], blocks])}
+    add = lambda values, one: np.concatenate([values[back], np.full(len(blocks), one)])
     out["count"] = add(total["count"], total["count"].sum())
     for m in range(SAMPLES):
         sent = total[f"sent{m}"]
@@ -185,17 +187,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         block = Block.of(table)
         tokens = Tokens(block)
-        messages = [unpack(p) for p in told["payload"].to_pylist()]
-        pair_count, pair_tables, _ = tokens.pair_tables(joined([m for m in messages if "own" in m]))
-        facts = joined([m for m in messages if "own" not in m])
-        totals = facts["key"] == 0
-        total = {name: int(a[totals].sum()) for name, a in facts.items() if name != "key"}
-        at = np.searchsorted(tokens.words, facts["key"][~totals])
+        messages = read_answers(told)
+        pair_count, pair_tables, _ = tokens.pair_tables([m for m in messages if "own" in m])
+        facts = [m for m in messages if "own" not in m]
+        total = {name: sum(int(m[name][-1]) for m in facts) for name in facts[0]}
+        order = np.argsort(tokens.words % np.uint64(len(facts)), kind="stable")
         known = {}
-        for name, a in facts.items():
+        for name in facts[0]:
             known[name] = np.zeros(len(tokens.words), np.int64)
-            if name != "key":
-                known[name][at] = a[~totals]
+            known[name][order] = np.concatenate([m[name][:-1] for m in facts])
         n, kinds = total["count"], total["tables0"]
         served = known["count"].copy()
         served[np.searchsorted(tokens.words, START)] = known["count"][np.searchsorted(tokens.words, END)]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, same_key_runs, sliced_texts, unpack
+from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, read_answers, same_key_runs, sliced_texts
 from trialhouse.llm.texts import window_hashes, word_hashes
 
 PHRASE_WORDS = 8
@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         block = Block.of(table)
-        found = joined([unpack(p) for p in told["payload"].to_pylist()])
+        found = joined(read_answers(told))
         passages = Passages(block, found["place"], found["holder"], window) if found and len(found["place"]) else None
         rows = []
         for i, (doc, text) in enumerate(zip(block.ids, block.texts, strict=True)):
