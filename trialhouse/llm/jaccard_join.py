@@ -35,7 +35,7 @@ SIMILAR, OF = 3, 4
 #: Shingles put last in the order, the most frequent ones. The number changes the work, not the result.
 FREQUENT = 1 << 18
 #: Groups with which each is compared before the rest; changes the work, not the result.
-PARTNERS = 8
+PARTNERS = 3
 _LAST = np.uint64(1 << 63)
 
 
