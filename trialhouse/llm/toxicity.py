@@ -21,6 +21,8 @@ from trialhouse.llm.texts import PLAIN, keyed_texts, slices, word_hashes
 
 #: Bytes of a word's beginning that are features of their own.
 BEGINNINGS = (5, 6, 7, 8, 9)
+#: Features of a model at most, the most telling ones.
+FEATURES = 20_000
 
 
 def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,27 +33,32 @@ def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows, *(rows[k] for k in kept)]), np.concatenate([words, *(p[k] for p, k in zip(parts, kept, strict=True))])
 
 
+def present_features(known: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place in ``known`` (ascending hashes) of each feature that a text holds, once each."""
+    rows, hashes = text_features(texts)
+    if not len(known) or not len(hashes):
+        return rows[:0], rows[:0]
+    marked = np.zeros(1 << 16, bool)
+    marked[known >> np.uint64(48)] = True
+    maybe = np.flatnonzero(marked[hashes >> np.uint64(48)])
+    at = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
+    found = known[at] == hashes[maybe]
+    seen = np.unique(rows[maybe[found]] * len(known) + at[found])
+    return seen // len(known), seen % len(known)
+
+
 @dataclass
 class SeverityModel:
     """Hashes of the features that count, ascending, their weights, and rising thresholds."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def above(self, texts: list[bytes]) -> np.ndarray:
         """P(grade > k) of each text, one column per threshold."""
-        rows, hashes = text_features(texts)
-        score = np.zeros(len(texts))
-        if len(self.words) and len(hashes):
-            marked = np.zeros(1 << 16, bool)
-            marked[self.words >> np.uint64(48)] = True
-            maybe = np.flatnonzero(marked[hashes >> np.uint64(48)])
-            at = np.minimum(np.searchsorted(self.words, hashes[maybe]), len(self.words) - 1)
-            known = self.words[at] == hashes[maybe]
-            seen = np.unique(rows[maybe[known]] * len(self.words) + at[known])
-            np.add.at(score, seen // len(self.words), self.weights[seen % len(self.words)])
-        return sigmoid(score[:, None] - self.thresholds)
+        rows, places = present_features(self.features, texts)
+        return sigmoid(np.bincount(rows, self.weights[places], len(texts))[:, None] - self.thresholds)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -91,34 +98,47 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
     A document with several labels takes the highest; nulls are not used. Without
     toxic labels nothing counts as toxic.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("long")).alias("toxic"))
     share = min(1.0, sample / max(1, labels.count()))
-    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) < share * 1_000_000))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    texts = keyed_texts(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    rate = chosen.agg(F.avg("toxic")).first()[0]
+    if not rate:
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0, 41.0]))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            for toxic, text in zip(part["toxic"].to_pylist(), part["text"].to_pylist(), strict=True):
-                _, hashes = text_features([text])
-                yield pa.RecordBatch.from_pylist([{"toxic": int(toxic > 0), "n": len(hashes), "words": np.unique(hashes).tobytes()}])
-
-    texts = keyed_texts(docs).join(chosen, "doc_id").select("toxic", "text").mapInArrow(features, "toxic long, n long, words binary")
-    found = [(r["toxic"], r["n"], np.frombuffer(r["words"], np.uint64)) for r in texts.toLocalIterator()]
-    toxic = np.array([t for t, _, _ in found], int)
-    if not toxic.any():
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0, 41.0]))
-    rows = np.repeat(np.arange(len(found)), [len(w) for *_, w in found])
-    words, columns = np.unique(np.concatenate([w for *_, w in found]), return_inverse=True)
-    seen, bad = np.bincount(columns, minlength=len(words)), np.bincount(columns, toxic[rows], len(words))
-    rate = toxic.mean()
-    telling = (bad - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-    kept = (seen >= 5) & (np.abs(telling) > 5)
-    place = np.cumsum(kept) - 1
-    rows, columns = rows[kept[columns]], place[columns[kept[columns]]]
-    strong = (telling[kept] > 0)[columns]
-    density = np.bincount(rows[strong], minlength=len(found)) / np.maximum([n for _, n, _ in found], 1)
+            rows, hashes = text_features(part["text"].to_pylist())
+            order = np.lexsort([rows, hashes])
+            rows, hashes = rows[order], hashes[order]
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])])[: len(rows)]
+            names, places = np.unique(hashes[new], return_inverse=True)
+            toxic = np.bincount(places, part["toxic"].to_numpy()[rows[new]], len(names))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(np.bincount(places, minlength=len(names))), pa.array(toxic.astype(np.int64))], ["feature", "n", "toxic"])
+
+    counts = texts.mapInArrow(count, "feature long, n long, toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    telling = counts.where("n >= 5").withColumn("telling", F.expr(f"(toxic - n * {rate}) / sqrt(n * {rate * (1 - rate)} + 1)")).where("abs(telling) > 5")
+    found = telling.orderBy(F.desc(F.abs("telling")), "feature").limit(FEATURES).select("feature", "telling").collect()
+    features = np.array([r["feature"] for r in found], np.int64).view(np.uint64)
+    order = np.argsort(features)
+    features, bad = features[order], np.array([r["telling"] > 0 for r in found], bool)[order]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows, places = present_features(features, part["text"].to_pylist())
+            held = np.split(places, np.searchsorted(rows, np.arange(1, part.num_rows)))
+            yield pa.RecordBatch.from_arrays([part["toxic"], pa.array([len(t.split()) for t in part["text"].to_pylist()], pa.int64()), pa.array([h.tolist() for h in held], pa.list_(pa.int64()))], ["toxic", "n", "places"])
+
+    sampled = texts.mapInArrow(look_up, "toxic long, n long, places array<long>").collect()
+    toxic = np.array([r["toxic"] for r in sampled], int)
+    rows = np.repeat(np.arange(len(sampled)), [len(r["places"]) for r in sampled])
+    columns = np.array([p for r in sampled for p in r["places"]], int)
+    if not toxic.any() or not len(columns):
+        return SeverityModel(features[:0], np.zeros(0), np.array([40.0, 41.0]))
+    density = np.bincount(rows, bad[columns], len(sampled)) / np.maximum([r["n"] for r in sampled], 1)
     grades = toxic * (1 + (density > np.median(density[toxic > 0])))
-    weights, thresholds = fit_ordinal(rows, columns, grades, int(kept.sum()))
-    return SeverityModel(words[kept], weights, thresholds)
+    weights, thresholds = fit_ordinal(rows, columns, grades, len(features))
+    return SeverityModel(features, weights, thresholds)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
