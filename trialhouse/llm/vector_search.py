@@ -106,7 +106,7 @@ def score_block(segment: dict, queries: dict, k: int) -> Iterator[tuple[int, int
         levels: list[list[np.ndarray]] = [[] for _ in range(int(size.max(initial=0)).bit_length() + bits)]
         for digit in range(int(size.max(initial=0)).bit_length()):
             used = np.flatnonzero(size >> digit & 1)
-            for b in range(bits):
+            for b in range(bits if len(used) else 0):
                 levels[digit + b].append(both[negative[used], used, b])
         digits = add_bitmaps(levels)
         rows, own = everyone.copy(), np.searchsorted(ids, query)
