@@ -16,10 +16,13 @@ def round_half_away(col: Column | str) -> Column:
 
     Goes through ``decimal(38,18)``, so ``'12.0'`` gives 12, ``'2.5'`` gives 3
     and ``'1e3'`` gives 1000.  Text that is not a number, or a result outside
-    the 32-bit range, is an error under ANSI mode.
+    the 32-bit range, is an error.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.cast("decimal(38,18)"), 0).cast("int")
+    whole = F.round(c.try_cast("decimal(38,18)"), 0)
+    wrong = c.isNotNull() & (whole.isNull() | ~whole.between(-(2**31), 2**31 - 1))
+    message = F.concat(F.lit("not a 32-bit number: "), c.cast("string"))
+    return F.when(wrong, F.raise_error(message).cast("int")).otherwise(whole.try_cast("int"))
 
 
 def is_decimal_number(col: Column | str) -> Column:

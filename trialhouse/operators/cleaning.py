@@ -23,10 +23,12 @@ def content_hash(cols: list[str]) -> Column:
 
     ``to_json`` leaves NULL fields out and quotes every text, so two rows get
     the same JSON exactly when they are equal column by column, NULL equal to
-    NULL.  Grouping by the 128-bit digest instead of the columns themselves
+    NULL; times keep their microseconds.  Grouping by the 128-bit digest instead of the columns themselves
     keeps wide rows out of the shuffle.
     """
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"timestampFormat": micros, "timestampNTZFormat": micros}
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols]), options))
 
 
 def flag_repeated_records(raw: DataFrame) -> DataFrame:

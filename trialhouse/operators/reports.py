@@ -16,6 +16,7 @@ from trialhouse.functions.keys import text_key
 from trialhouse.functions.lists import item_country, list_items
 from trialhouse.functions.numbers import first_number
 from trialhouse.operators.model import explode_list
+from trialhouse.sources.storage import materialize
 
 ALL = "All"
 DEFAULT_BINS = 30
@@ -137,10 +138,11 @@ def trial_durations(latest: DataFrame) -> DataFrame:
 def duration_histogram(spark: SparkSession, durations: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
     """Counts of durations in ``bins`` equal-width bins between min and max.
 
-    The two bounds come back to the driver as one aggregate row; the bins
-    are then a grouped count with exact integer arithmetic.  Empty bins count
-    zero; no durations give no rows.
+    The input is evaluated once, into trials per duration; bounds and bins
+    both come from that small table, so they always agree.  The bins use exact
+    integer arithmetic.  Empty bins count zero; no durations give no rows.
     """
+    durations = materialize(durations.groupBy("duration_days").agg(F.count(F.lit(1)).alias("trials")))
     lo, hi = durations.agg(F.min("duration_days"), F.max("duration_days")).first()
     schema = "bin int, lo_days int, hi_days int, trial_count bigint"
     if lo is None:
@@ -151,7 +153,7 @@ def duration_histogram(spark: SparkSession, durations: DataFrame, bins: int = DE
         bin_expr = F.least(
             F.expr(f"((duration_days - ({lo})) * {bins}) div ({hi - lo})"), F.lit(bins - 1)
         )
-    counts = durations.groupBy(bin_expr.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("trial_count"))
+    counts = durations.groupBy(bin_expr.cast("int").alias("bin")).agg(F.sum("trials").alias("trial_count"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(
         "bin",
@@ -224,18 +226,19 @@ def phases_in_order(phase: DataFrame) -> DataFrame:
     return numbered.select("phase_name", "phase_number", F.row_number().over(order).alias("sort_rank"))
 
 
-def approx_trials_per_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_trials_per_country(clean: DataFrame, lg_config: int = 14) -> DataFrame:
     """Estimated distinct trials per country, straight from the site items.
 
-    A HyperLogLog++ sketch per country is merged map-side, so the hot
+    A HyperLogLog sketch per country is merged map-side, so the hot
     countries shuffle one sketch per partition instead of their trial ids.
-    With ``rsd`` 0.01 the estimate stays within a few percent.
+    With 2**14 registers the estimate stays within a few percent, and small
+    countries are counted almost exactly.
     """
     items = explode_list(clean.where(F.col("nct_number").isNotNull()), "locations")
     sites = items.select(item_country("item").alias("country_name"), text_key("nct_number").alias("trial_id"))
     sites = sites.where(F.col("country_name").isNotNull())
     return sites.groupBy("country_name").agg(
-        F.approx_count_distinct("trial_id", rsd).cast("double").alias("approx_trials")
+        F.hll_sketch_estimate(F.hll_sketch_agg("trial_id", lg_config)).cast("double").alias("approx_trials")
     )
 
 

@@ -18,7 +18,7 @@ from trialhouse.operators import cleaning, deliveries, model, versions
 from trialhouse.operators.ordering import with_global_position
 from trialhouse.plans.common import load_clean_export
 from trialhouse.plans.warehouse import PRODUCTION_SCHEMAS, deliveries_in_landing_order
-from trialhouse.sources.storage import new_work_dir
+from trialhouse.sources.storage import is_missing_path, new_work_dir
 from trialhouse.sources.tables import read_export, read_file_log
 
 
@@ -100,7 +100,9 @@ def append_raw_batches(spark: SparkSession, clean: DataFrame, raw_dir: str) -> D
         if columns is None:
             try:
                 columns = spark.read.parquet(raw_dir).columns
-            except AnalysisException:
+            except AnalysisException as error:
+                if not is_missing_path(error):
+                    raise
                 columns = batch.columns
         batch.select(*columns).write.mode("append").parquet(raw_dir)
     return spark.read.parquet(raw_dir)
@@ -121,7 +123,9 @@ def append_new_trial_rows(spark: SparkSession, clean_delivery: DataFrame, table_
     staged = model.fact_trial(clean_delivery).where(F.col("trial_id").isNotNull()).select(*cols).distinct()
     try:
         existing = spark.read.schema(PRODUCTION_SCHEMAS["trial"]).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         existing = spark.createDataFrame([], PRODUCTION_SCHEMAS["trial"])
     clash = (
         staged.select("trial_id", F.col("nct_number").alias("_staged"))

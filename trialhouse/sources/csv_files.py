@@ -22,7 +22,8 @@ def csv_reader(spark: SparkSession, mode: str = FAILFAST):
 
     ``FAILFAST`` makes a malformed record (wrong field count, broken
     quoting) fail the job instead of being dropped or padded; ``PERMISSIVE``
-    pads short records with NULLs.
+    pads short records with NULLs.  Files read together must have the same
+    header; another column order fails instead of filling the wrong columns.
     """
     return (
         spark.read.option("header", True)
@@ -30,6 +31,7 @@ def csv_reader(spark: SparkSession, mode: str = FAILFAST):
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)

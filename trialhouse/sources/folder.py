@@ -19,6 +19,7 @@ from trialhouse.functions.identifiers import safe_column_names, safe_identifier
 from trialhouse.functions.missing import normalize_nulls
 from trialhouse.operators.cleaning import cast_to_storage_types, infer_column_types
 from trialhouse.sources.csv_files import FAILFAST, csv_reader, list_csv_files
+from trialhouse.sources.storage import is_missing_path
 
 
 class EmptyFolderError(FileNotFoundError):
@@ -32,14 +33,18 @@ class ReconciliationError(RuntimeError):
 def _row_count(spark: SparkSession, path: str) -> int:
     try:
         return spark.read.parquet(path).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return 0
 
 
 def _existing_columns(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +36,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame used several times: a reliable checkpoint.
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialhouse.functions.conditions import canonical_condition
 from trialhouse.functions.missing import normalize_nulls
 from trialhouse.operators.model import explode_list
+from trialhouse.sources.storage import is_missing_path
 
 
 def condition_pairs(clean: DataFrame) -> DataFrame:
@@ -60,7 +61,9 @@ def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The count table written by the newest micro-batch."""
     try:
         snapshots = spark.read.parquet(output_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], "condition_name string, trial_count bigint")
     newest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("batch").desc()).first()
     pick = (F.col("batch") == F.lit(newest.batch)) & (F.col("attempt") == F.lit(newest.attempt))

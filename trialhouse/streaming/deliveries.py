@@ -1,11 +1,14 @@
 """Streaming publish: every arriving delivery goes through the warehouse checks.
 
-Deliveries land as files in a folder, in landing order.  Each micro-batch
-hands its deliveries, oldest landing first, to the warehouse, which stages,
-checks and publishes each one whole or not at all.  The stream's checkpoint
-records which files were read; the warehouse ledger records which
-deliveries were published, so a micro-batch replayed after a restart skips
-deliveries already recorded and nothing is published twice or lost.
+A delivery may arrive as any number of files, so the stream does not read those. It
+reads manifests: once all files of a delivery are in place, its sender adds a row
+that names their folder and the number of records. Each delivery is then read from its
+folder whole, compared with that number, and staged, checked and published whole or
+not at all, oldest landing first.
+
+Which micro-batch brought a delivery is written down before it is published. The same
+batch again is a replay after a stop, and what it already recorded is skipped; a
+manifest for a delivery of an earlier batch is an error, as its rows would be lost.
 """
 
 from __future__ import annotations
@@ -16,42 +19,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialhouse.plans.warehouse import Delivery, Warehouse
 
+MANIFEST_SCHEMA = "file_id bigint, landed_at timestamp_ntz, folder string, records bigint"
+
+
+class IncompleteDeliveryError(ValueError):
+    """A delivery holds another number of records than its manifest says."""
+
+
+class RepeatedDeliveryError(ValueError):
+    """A second manifest arrived for a delivery."""
+
 
-def publish_batch(warehouse: Warehouse, batch: DataFrame) -> list[dict]:
-    """Publish the deliveries of one micro-batch in landing order; skip recorded ones."""
-    batch = batch.persist()
-    try:
-        arrived = (
-            batch.groupBy("file_id").agg(F.max("landed_at").alias("landed_at")).orderBy("landed_at", "file_id").collect()
-        )
-        done = warehouse.recorded()
-        outcomes = []
-        for row in arrived:
-            if row.file_id in done:
-                continue
-            position = len(done) + len(outcomes) + 1
-            delivery = Delivery(row.file_id, row.landed_at, position)
-            outcomes.append(warehouse.publish(batch.where(F.col("file_id") == F.lit(row.file_id)), delivery))
-        return outcomes
-    finally:
-        batch.unpersist()
+def publish_batch(warehouse: Warehouse, manifests: DataFrame, batch_id: int, schema) -> list[dict]:
+    """Publish the deliveries that the manifests of one micro-batch name, in landing order."""
+    spark = warehouse.spark
+    arrived = manifests.orderBy("landed_at", "file_id").collect()
+    ids = [m.file_id for m in arrived]
+    seen = {r.file_id: r.batch_id for r in warehouse.arrivals().where(F.col("file_id").isin(ids)).collect()}
+    repeated = {i for i in ids if ids.count(i) > 1 or seen.get(i, batch_id) != batch_id}
+    if repeated:
+        raise RepeatedDeliveryError(f"more than one manifest for deliveries {sorted(repeated)}")
+    new = [(i, batch_id) for i in ids if i not in seen]
+    if new:
+        warehouse.note_arrivals(new)
+    done, outcomes = warehouse.recorded(), []
+    for manifest in arrived:
+        if manifest.file_id in done:
+            continue
+        rows = spark.read.schema(schema).parquet(manifest.folder)
+        found = rows.where(F.col("file_id") == F.lit(manifest.file_id)).count()
+        if found != manifest.records:
+            raise IncompleteDeliveryError(f"delivery {manifest.file_id}: {manifest.records} records announced, {found} found")
+        delivery = Delivery(manifest.file_id, manifest.landed_at, len(done) + len(outcomes) + 1)
+        outcomes.append(warehouse.publish(rows, delivery))
+    return outcomes
 
 
 def start_delivery_stream(
     spark: SparkSession,
-    landing_dir: str,
+    manifest_dir: str,
     schema,
     checkpoint_dir: str,
     warehouse_root: str,
-    files_per_batch: int = 1,
+    manifests_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start publishing the deliveries that arrive in ``landing_dir``."""
+    """Start publishing the deliveries announced in ``manifest_dir``; ``schema`` is that of their rows."""
     warehouse = Warehouse(spark, warehouse_root)
-    arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    arrivals = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", manifests_per_batch)
     writer = (
-        arrivals.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: publish_batch(warehouse, batch))
+        arrivals.option("recursiveFileLookup", True).parquet(manifest_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: publish_batch(warehouse, batch, batch_id, schema) and None)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
