@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,41 +49,62 @@ def _existing_columns(spark: SparkSession, path: str):
         return None
 
 
-def load_csv_file(spark: SparkSession, path: str, raw_root: str, mode: str = FAILFAST) -> dict:
-    """Load one CSV file into its raw table; the reconciliation figures.
+class SchemaMismatchError(ValueError):
+    """Delivered files hold columns or values that their existing raw table cannot keep."""
 
-    The file is parsed once: its records are landed as text in Parquet while
-    an observation counts them.  Types are then chosen from the Parquet copy,
-    which every executor can read in parallel, and the typed rows are
-    appended.  A table that exists keeps its columns: new rows are laid out
-    by them.
-    """
+
+#: Storage types whose every value a table column of the given type can hold.
+HOLDS = {
+    "string": {"integer", "bigint", "double", "boolean", "string"},
+    "double": {"integer", "double"},
+    "bigint": {"integer", "bigint"},
+    "int": {"integer"},
+    "boolean": {"boolean"},
+}
+
+
+def land_csv_file(spark: SparkSession, path: str, raw_root: str, mode: str = FAILFAST) -> tuple[str, int, DataFrame]:
+    """Parse one CSV file once; its name, its record count and its rows, all text, as landed."""
     file_name = path.rstrip("/").rsplit("/", 1)[-1]
-    table_name = safe_identifier(file_name)
     parsed = csv_reader(spark, mode).csv(path)
     clean = normalize_nulls(parsed.toDF(*safe_column_names(parsed.columns)))
     parse = Observation(f"parse {file_name}")
-    landing = f"{raw_root.rstrip('/')}/_landing/{table_name}-{uuid.uuid4().hex[:12]}"
+    landing = f"{raw_root.rstrip('/')}/_landing/{safe_identifier(file_name)}-{uuid.uuid4().hex[:12]}"
     clean.observe(parse, F.count(F.lit(1)).alias("records")).write.mode("errorifexists").parquet(landing)
-    records = parse.get["records"]
-    landed = spark.read.parquet(landing)
-    types = {r.column_name: r.storage_type for r in infer_column_types(landed).collect()}
-    typed = cast_to_storage_types(landed, types)
-    target = f"{raw_root.rstrip('/')}/{table_name}"
+    return file_name, parse.get["records"], spark.read.parquet(landing)
+
+
+def load_table(spark: SparkSession, paths: list[str], raw_root: str, mode: str = FAILFAST) -> list[dict]:
+    """Load all CSV files bound for one raw table; the reconciliation figures of each.
+
+    Column types are chosen over all the files together, and a column that some
+    lack is NULL there, so no value is lost. An existing table keeps its columns
+    and types; files that do not fit them fail before anything is written.
+    """
+    landed = [land_csv_file(spark, path, raw_root, mode) for path in paths]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [rows for *_, rows in landed])
+    types = {r.column_name: r.storage_type for r in infer_column_types(together).collect()}
+    target = f"{raw_root.rstrip('/')}/{safe_identifier(landed[0][0])}"
     existing = _existing_columns(spark, target)
     if existing is not None:
-        typed = typed.select(
-            *[
-                (F.col(f.name) if f.name in typed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in existing.fields
-            ]
-        )
-    before = _row_count(spark, target)
-    typed.write.mode("append").parquet(target)
-    written = _row_count(spark, target) - before
-    if written != records:
-        raise ReconciliationError(f"{file_name}: parsed {records} records but wrote {written} rows")
-    return {"file_name": file_name, "table_name": table_name, "records_read": records, "rows_written": written}
+        filled = together.agg(*[F.count(c).alias(c) for c in together.columns]).first().asDict()
+        kept = {f.name: f.dataType.simpleString() for f in existing.fields}
+        wrong = [c for c, n in filled.items() if c not in kept or n and types[c] not in HOLDS.get(kept[c], ())]
+        if wrong:
+            raise SchemaMismatchError(f"{', '.join(name for name, *_ in landed)}: {target} cannot hold columns {wrong}")
+        columns = existing.fields
+    else:
+        columns = cast_to_storage_types(together, types).schema.fields
+    report = []
+    for file_name, records, rows in landed:
+        typed = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns])
+        before = _row_count(spark, target)
+        typed.write.mode("append").parquet(target)
+        written = _row_count(spark, target) - before
+        if written != records:
+            raise ReconciliationError(f"{file_name}: parsed {records} records but wrote {written} rows")
+        report.append({"file_name": file_name, "table_name": safe_identifier(file_name), "records_read": records, "rows_written": written})
+    return report
 
 
 def ingest_folder(
@@ -102,11 +124,8 @@ def ingest_folder(
     for path in paths:
         by_table.setdefault(safe_identifier(path.rstrip("/").rsplit("/", 1)[-1]), []).append(path)
 
-    def load_table(table_paths: list[str]) -> list[dict]:
-        return [load_csv_file(spark, p, raw_root, mode) for p in table_paths]
-
     with ThreadPoolExecutor(max_workers=max(1, min(concurrent_tables, len(by_table)))) as pool:
-        loaded = list(pool.map(load_table, by_table.values()))
+        loaded = list(pool.map(lambda own: load_table(spark, own, raw_root, mode), by_table.values()))
     report = sorted((r for rows in loaded for r in rows), key=lambda r: r["file_name"])
     return spark.createDataFrame(
         [(r["file_name"], r["table_name"], r["records_read"], r["rows_written"]) for r in report],
