@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.llm.components import connected_components
 from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, read_answers, sliced_texts
-from trialhouse.llm.texts import mix, window_hashes, word_hashes
+from trialhouse.llm.texts import keyed_texts, mix, slices, window_hashes, word_hashes
 from trialhouse.sources.storage import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILAR, OF = 3, 4
 #: Shingles put last in the order, the most frequent ones. The number changes the work, not the result.
 FREQUENT = 1 << 18
+COUNTED_AT_ONCE = 1 << 20
 #: Groups with which each is compared before the rest; changes the work, not the result.
 PARTNERS = 3
 _LAST = np.uint64(1 << 63)
@@ -72,19 +73,29 @@ class Sets:
                 i += 1
 
 
-def frequent_shingles(blocks: Blocks) -> np.ndarray:
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The most frequent shingles as (key, place in the order), by key.
 
-    Each block names those that several of its documents hold, which finds all that are
-    frequent in the corpus.
+    Texts are counted where they are read, about a million shingles at a time; each time names
+    those that several documents hold, which finds all that are frequent in the corpus.
     """
 
-    def count(table: pa.Table) -> pa.Table:
-        sets = [s for _, texts in sliced_texts(Block.of(table)) for s in shingle_sets(texts)]
+    def several(sets: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        return pa.table({"key": keys[counts > 2].view(np.int64), "n": counts[counts > 2]})
-
-    top = blocks.rows.groupBy("block").applyInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT)
+        return pa.RecordBatch.from_pydict({"key": keys[counts > 2].view(np.int64), "n": counts[counts > 2]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+        for part in slices(batches):
+            for shingles in shingle_sets(part["text"].to_pylist()):
+                sets.append(shingles)
+                size += len(shingles)
+            if size >= COUNTED_AT_ONCE:
+                yield several(sets)
+                sets, size = [], 0
+        yield several(sets)
+
+    top = keyed_texts(docs).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT)
     keys = np.array([r["key"] for r in top.select("key").toLocalIterator()], np.int64).view(np.uint64)
     out = np.zeros(len(keys), [("key", np.uint64), ("place", np.uint64)])
     out["key"], out["place"] = keys, _LAST + np.arange(len(keys), dtype=np.uint64)[::-1]
@@ -123,7 +134,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     groups, ``head`` the group's first document.
     """
     blocks = Blocks(docs)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(blocks))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def ask_classes(block: Block, _: list[Columns]) -> Columns:
         sets = Sets(block, frequent.value)
@@ -150,13 +161,14 @@ def group_documents(docs: DataFrame) -> DataFrame:
         known = {w: row for w, *row in zip(*(classes[c].tolist() for c in ("whole", "leader", "head", "mixed")), strict=True)}
         order = np.argsort(shared["doc"], kind="stable")
         holders = shared["doc"][order]
-        rows = []
+        rows, described = [], set()
         for i, (doc, whole) in enumerate(zip(block.ids, sets.whole.tolist(), strict=True)):
             row = {"doc_id": doc, "n_shingles": int(sets.sizes[i]), "leader": doc, "head": None, "partners": None, "tokens": None, "text": None}
             if sets.sizes[i] and doc is not None:
                 row["leader"], head, mixed = known[whole]
                 mine = order[np.searchsorted(holders, doc) : np.searchsorted(holders, doc, "right")] if doc == head else order[:0]
-                if row["leader"] == doc and (mixed or len(mine)):
+                if row["leader"] == doc and doc not in described and (mixed or len(mine)):
+                    described.add(doc)
                     partners, votes = np.unique(shared["partner"][mine], return_counts=True)
                     row |= {"head": head, "partners": partners[np.argsort(-votes, kind="stable")[:PARTNERS]].tolist(), "text": block.texts[i]}
                     places = np.searchsorted(sets.prefixes[i], shared["key"][mine])
@@ -172,7 +184,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
 
 def verify_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose ``texts`` (doc_id, text) are similar enough."""
+    """Those of the ``pairs`` (a, b) whose ``texts`` (doc_id, text) are similar enough.
+
+    ``pairs`` should be a written table: Spark then knows its size, and can filter the texts
+    by a broadcast of the ids before it moves them.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,17 +199,26 @@ def verify_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 kept.append(OF * both >= SIMILAR * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    of = lambda side: texts.selectExpr(f"doc_id {side}", f"text text_{side}")
+    of = lambda side: texts.selectExpr(f"doc_id {side}", f"text text_{side}").join(pairs.select(side), side, "left_semi")
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def plausible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b, head_a, head_b) whose groups share enough of their prefixes to be similar.
+
+    Two sets of x and y shingles that are similar share at least ceil(s/(1+s) (x+y)), and
+    all but the last ones of the longer set lie in both prefixes.
+    """
+    of = lambda side: candidates.where("doc_id = head").selectExpr(f"head head_{side}", f"n_shingles n_{side}", f"tokens.token shared_{side}")
+    least = f"ceil({SIMILAR} * (n_a + n_b) / {SIMILAR + OF}) - ceil({SIMILAR} * greatest(n_a, n_b) / {OF}) + 1"
+    return pairs.join(of("a"), "head_a").join(of("b"), "head_b").where(f"head_a = head_b or size(array_intersect(shared_a, shared_b)) >= {least}").select("a", "b")
+
+
 def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of classes in different components that share enough of their prefixes to be similar.
 
     Shingles whose holders are all in one component are dropped before any pair is formed.
-    Two sets of x and y shingles that are similar share at least ceil(s/(1+s) (x+y)). So
-    many must follow the first one that they share, in both sets; and all but the last
-    ones of the longer set lie in both prefixes.
+    As many shingles as two similar sets share must follow the first one of these, in both sets.
     """
     heads = candidates.where("doc_id = head").select("head", F.inline("tokens"))
     members = candidates.select("doc_id", F.col("n_shingles").alias("n"), "head")
@@ -205,10 +230,8 @@ def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
     needed = f"ceil({SIMILAR} * (one.n + two.n) / {SIMILAR + OF})"
     meet = F.expr(f"""one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component
         and {OF} * least(one.n, two.n) >= {SIMILAR} * greatest(one.n, two.n) and least(one.n - one.place, two.n - two.place) >= {needed}""")
-    pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.doc_id a", "two.doc_id b", "one.head head_a", "two.head head_b", f"{needed} - ceil({SIMILAR} * greatest(one.n, two.n) / {OF}) + 1 least").distinct()
-    shared = lambda side: candidates.where("doc_id = head").selectExpr(f"head head_{side}", f"tokens.token shared_{side}")
-    pairs = pairs.join(shared("a"), "head_a").join(shared("b"), "head_b")
-    return pairs.where("head_a = head_b or size(array_intersect(shared_a, shared_b)) >= least").select("a", "b")
+    pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.doc_id a", "two.doc_id b", "one.head head_a", "two.head head_b").distinct()
+    return plausible_pairs(pairs, candidates)
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -224,14 +247,15 @@ def link_similar(docs: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "similar")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.parquet(f"{folder}/{name}", compression="zstd")
         return spark.read.parquet(f"{folder}/{name}")
 
     grouped = keep(group_documents(docs), "grouped")
-    candidates = grouped.where("text is not null").dropDuplicates(["doc_id"])
+    candidates = grouped.where("text is not null")
     texts = candidates.select("doc_id", "text")
-    near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
-    links = keep(verify_links(near, texts), "near")
-    others = keep(verify_links(open_pairs(candidates.drop("text"), connected_components(links)), texts), "others")
-    components = connected_components(links.union(others)).selectExpr("node leader", "component component_id")
+    near = candidates.selectExpr("head", "doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id = head, a, head) head_a", "if(doc_id = head, b, head) head_b").distinct()
+    near = keep(plausible_pairs(near, candidates), "near")
+    links = keep(verify_links(near, texts), "links")
+    others = keep(open_pairs(candidates, connected_components(links)), "others")
+    components = connected_components(links.union(verify_links(others, texts))).selectExpr("node leader", "component component_id")
     return grouped.join(components, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")
