@@ -7,7 +7,7 @@ join works on groups instead of documents:
 1. Documents with equal sets form a class, classes of equal size and prefix a group. Only
    groups, each once, look for others with a shingle of their prefix in common.
 2. Each group is first compared with a few partners, drawn at random from those with which
-   it shares a shingle. That joins large families of near copies by a few comparisons
+   it shares a shingle, if samples of both seem similar. That joins large families of near copies by a few comparisons
    per member.
 3. Groups are expanded to their classes. Pairs that share enough of their prefixes and
    are not in one component yet are compared too, so no link between components is lost.
@@ -37,6 +37,8 @@ FREQUENT = 1 << 18
 COUNTED_AT_ONCE = 1 << 20
 #: Groups with which each is compared before the rest; changes the work, not the result.
 PARTNERS = 3
+#: Share of equal sampled shingles from which partners are compared; changes the work, not the result.
+ALIKE = 0.6
 _LAST = np.uint64(1 << 63)
 
 
@@ -51,16 +53,24 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield window_hashes(words[begin:end], end - begin) >> np.uint64(1) if end > begin else words[:0]
 
 
+def sampled(shingles: np.ndarray) -> np.ndarray:
+    """The first shingle in each of 64 ranges of hashes: two sets have as large a share of these in common as they are similar."""
+    ranges = shingles >> np.uint64(57)
+    first = np.concatenate([[True], ranges[1:] != ranges[:-1]])[: len(ranges)]
+    return (shingles[first] & np.uint64(0x7FFFFFFF)).astype(np.int32)
+
+
 class Sets:
     """The block's shingle sets in the common order, with names for equal sets and equal groups."""
 
     def __init__(self, block: Block, frequent: np.ndarray):
         self.ids = np.array([np.iinfo(np.int64).max if i is None else i for i in block.ids], np.int64)
-        self.sizes, self.prefixes = np.zeros(len(self.ids), np.int64), []
+        self.sizes, self.prefixes, self.samples = np.zeros(len(self.ids), np.int64), [], []
         self.whole, self.group = np.zeros(len(self.ids), np.uint64), np.zeros(len(self.ids), np.uint64)
         i = 0
         for _, texts in sliced_texts(block):
             for shingles in shingle_sets(texts):
+                self.samples.append(sampled(shingles))
                 if len(frequent) and len(shingles):
                     at = np.minimum(np.searchsorted(frequent["key"], shingles), len(frequent) - 1)
                     late = frequent["key"][at] == shingles
@@ -163,24 +173,24 @@ def group_documents(docs: DataFrame) -> DataFrame:
         holders = shared["doc"][order]
         rows, described = [], set()
         for i, (doc, whole) in enumerate(zip(block.ids, sets.whole.tolist(), strict=True)):
-            row = {"doc_id": doc, "n_shingles": int(sets.sizes[i]), "leader": doc, "head": None, "partners": None, "tokens": None, "text": None}
+            row = {"doc_id": doc, "n_shingles": int(sets.sizes[i]), "leader": doc, "head": None, "partners": None, "tokens": None, "sample": None, "text": None}
             if sets.sizes[i] and doc is not None:
                 row["leader"], head, mixed = known[whole]
                 mine = order[np.searchsorted(holders, doc) : np.searchsorted(holders, doc, "right")] if doc == head else order[:0]
                 if row["leader"] == doc and doc not in described and (mixed or len(mine)):
                     described.add(doc)
                     partners, votes = np.unique(shared["partner"][mine], return_counts=True)
-                    row |= {"head": head, "partners": partners[np.argsort(-votes, kind="stable")[:PARTNERS]].tolist(), "text": block.texts[i]}
+                    row |= {"head": head, "partners": partners[np.argsort(-votes, kind="stable")[:PARTNERS]].tolist(), "sample": sets.samples[i].tolist(), "text": block.texts[i]}
                     places = np.searchsorted(sets.prefixes[i], shared["key"][mine])
                     row["tokens"] = [{"token": t, "place": p} for t, p in zip(shared["key"][mine].view(np.int64).tolist(), places.tolist(), strict=True)]
             rows.append(row)
         return pa.Table.from_pylist(rows, schema)
 
     long = pa.int64()
-    schema = pa.schema([("doc_id", long), ("n_shingles", long), ("leader", long), ("head", long), ("partners", pa.list_(long)), ("tokens", pa.list_(pa.struct([("token", long), ("place", long)]))), ("text", pa.binary())])
+    schema = pa.schema([("doc_id", long), ("n_shingles", long), ("leader", long), ("head", long), ("partners", pa.list_(long)), ("tokens", pa.list_(pa.struct([("token", long), ("place", long)]))), ("sample", pa.list_(pa.int32())), ("text", pa.binary())])
     classes = answer(blocks.ask(ask_classes), _classes)
     shared = answer(blocks.ask(ask_partners, classes), _shared)
-    return blocks.with_answers(report, classes.unionByName(shared), "doc_id long, n_shingles long, leader long, head long, partners array<long>, tokens array<struct<token:long,place:long>>, text binary")
+    return blocks.with_answers(report, classes.unionByName(shared), "doc_id long, n_shingles long, leader long, head long, partners array<long>, tokens array<struct<token:long,place:long>>, sample array<int>, text binary")
 
 
 def verify_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -203,6 +213,13 @@ def verify_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def alike_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that seem similar by their sampled shingles."""
+    of = lambda side: candidates.selectExpr(f"doc_id {side}", f"sample sample_{side}")
+    alike = f"size(array_intersect(sample_a, sample_b)) >= {ALIKE} * greatest(size(sample_a), size(sample_b))"
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(alike).select("a", "b")
+
+
 def plausible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b, head_a, head_b) whose groups share enough of their prefixes to be similar.
 
@@ -253,8 +270,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     grouped = keep(group_documents(docs), "grouped")
     candidates = grouped.where("text is not null")
     texts = candidates.select("doc_id", "text")
-    near = candidates.selectExpr("head", "doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id = head, a, head) head_a", "if(doc_id = head, b, head) head_b").distinct()
-    near = keep(plausible_pairs(near, candidates), "near")
+    near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
+    near = keep(alike_pairs(near, candidates), "near")
     links = keep(verify_links(near, texts), "links")
     others = keep(open_pairs(candidates, connected_components(links)), "others")
     components = connected_components(links.union(verify_links(others, texts))).selectExpr("node leader", "component component_id")
