@@ -7,10 +7,11 @@ join works on groups instead of documents:
 1. Documents with equal sets form a class, classes of equal size and prefix a group. Only
    groups, each once, look for others with a shingle of their prefix in common.
 2. Each group is first compared with a few partners, drawn at random from those with which
-   it shares a shingle, if samples of both seem similar. That joins large families of near copies by a few comparisons
-   per member.
-3. Groups are expanded to their classes. Pairs that share enough of their prefixes and
-   are not in one component yet are compared too, so no link between components is lost.
+   it shares a shingle, if samples of both seem similar. Groups are then expanded to their
+   classes, and each class is compared in the same way with a few from other components. That
+   joins large families of near copies by a few comparisons per member.
+3. Pairs that share enough of their prefixes and are not in one component yet are
+   compared too, so no link between components is lost.
 
 Pairs are verified on the shingles of their whole texts.
 """
@@ -231,22 +232,41 @@ def plausible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "head_a").join(of("b"), "head_b").where(f"head_a = head_b or size(array_intersect(shared_a, shared_b)) >= {least}").select("a", "b")
 
 
-def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes in different components that share enough of their prefixes to be similar.
+def open_holders(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Every class with each shingle of its group's prefix that classes of other components hold as well.
 
-    Shingles whose holders are all in one component are dropped before any pair is formed.
-    As many shingles as two similar sets share must follow the first one of these, in both sets.
+    ``first`` and ``last`` are holders drawn at random from the smallest and the largest of these components.
     """
     heads = candidates.where("doc_id = head").select("head", F.inline("tokens"))
     members = candidates.select("doc_id", F.col("n_shingles").alias("n"), "head")
     same_group = members.selectExpr("doc_id", "n", "head", "head token", "0L place", "true by_group")
     held = heads.join(members, "head").selectExpr("doc_id", "n", "head", "token", "place", "false by_group").union(same_group)
     held = held.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = held.groupBy("token", "by_group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token", "by_group")
-    held = held.join(several, ["token", "by_group"])
-    needed = f"ceil({SIMILAR} * (one.n + two.n) / {SIMILAR + OF})"
-    meet = F.expr(f"""one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component
-        and {OF} * least(one.n, two.n) >= {SIMILAR} * greatest(one.n, two.n) and least(one.n - one.place, two.n - two.place) >= {needed}""")
+    drawn = F.expr("struct(component, xxhash64(doc_id, token) drawn, doc_id, n, place)")
+    several = held.groupBy("token", "by_group").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).where("first.component < last.component")
+    return held.join(several, ["token", "by_group"])
+
+
+def may_link(one: str, two: str) -> str:
+    """Whether two holders of a shingle can be similar: as many shingles as both must share follow it in each set."""
+    needed = f"ceil({SIMILAR} * ({one}.n + {two}.n) / {SIMILAR + OF})"
+    return f"""{OF} * least({one}.n, {two}.n) >= {SIMILAR} * greatest({one}.n, {two}.n)
+        and least({one}.n - {one}.place, {two}.n - {two}.place) >= {needed}"""
+
+
+def bridging_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """For each class, one class of another component per shingle, at most: few pairs that join most of what is left."""
+    held = open_holders(candidates, components).selectExpr("struct(doc_id, n, place) one", "if(component = first.component, last, first) two")
+    return held.where(may_link("one", "two")).selectExpr("least(one.doc_id, two.doc_id) a", "greatest(one.doc_id, two.doc_id) b").distinct()
+
+
+def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of classes in different components that share enough of their prefixes to be similar.
+
+    Shingles whose holders are all in one component are dropped before any pair is formed.
+    """
+    held = open_holders(candidates, components).drop("first", "last")
+    meet = F.expr(f"one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component and {may_link('one', 'two')}")
     pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.doc_id a", "two.doc_id b", "one.head head_a", "two.head head_b").distinct()
     return plausible_pairs(pairs, candidates)
 
@@ -273,6 +293,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
     near = keep(alike_pairs(near, candidates), "near")
     links = keep(verify_links(near, texts), "links")
+    bridging = keep(alike_pairs(bridging_pairs(candidates, connected_components(links)), candidates), "bridging")
+    links = keep(links.union(verify_links(bridging, texts)), "more_links")
     others = keep(open_pairs(candidates, connected_components(links)), "others")
     components = connected_components(links.union(verify_links(others, texts))).selectExpr("node leader", "component component_id")
     return grouped.join(components, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")
