@@ -147,7 +147,8 @@ def report_dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     read the export directly.
     """
     clean = load_clean_export(spark, source_dir)
-    latest = materialize(latest_versions(clean, with_labels=True))
+    used = ["trial_id", "nct_number", "study_type_name", "phase_name", "started_at", "completed_at"]
+    latest = materialize(latest_versions(clean, with_labels=True).select(used))
 
     total = reports.total_trials(clean.select(text_key("nct_number").alias("trial_id"))).select(
         F.lit("total").alias("figure"),
