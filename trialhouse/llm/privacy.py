@@ -32,10 +32,18 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Sir Madam Herr Frau Monsieur Madame Mme Mlle Se
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáæèéêëìíîïòóôöœùúûü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _GROUP = {c: (i, letters.index(c)) for i, letters in enumerate(ALPHABETS) for c in letters}
 
+#: Calling codes of countries, which start no other calling code.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: Follows an international number of plausible length: 11 digits from +1 and +7, 7 in two island states, else 8 to 15.
+_LENGTH = r"(?<=\+(?:[17](?:[ ./()-]*\d){10}|(?![17])\d(?:[ ./()-]*\d){7,14}|6(?:83|90)(?:[ ./()-]*\d){4}))"
+#: Round amounts such as +250 000 000.
+_AMOUNT = r"\d{1,3}(?:[ .]?000)+(?![ .-]?\d)"
+
 PATTERN = regex.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
+    rf"|(?P<phone>(?<![\w+])\+(?!{_AMOUNT})\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)|\d{{1,5}})(?:(?:[ .-]| ?/ ?)?\d{{2,5}}){{1,4}}(?!\w){_LENGTH}"
+    r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
     rf"|(?P<name>(?<=\b(?:{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}})"
@@ -107,7 +115,7 @@ class Surrogates:
             value = self.permute(int.from_bytes(map(int, text.split("."))), 2**32, kind)
             return ".".join(map(str, value.to_bytes(4)))
         digits = re.sub(r"\D", "", text)
-        kept = len(re.match(r"\+?(\d*)", text)[1]) if kind == "phone" and text[0] == "+" else 0
+        kept = len(COUNTRY.match(digits)[0]) if kind == "phone" and text[0] == "+" else 0
         head, body = digits[:kept], digits[kept:]
         if kind == "card" and luhn(digits):
             new = f"{self.permute(int(body[:-1]), 10 ** (len(body) - 1), f'card{len(body)}'):0{len(body) - 1}}"
