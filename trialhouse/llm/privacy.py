@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,11 @@ from trialhouse.llm.texts import slices
 
 #: Titles that announce a name, in the languages of the corpus.
 TITLES = "Mr Mrs Ms Miss Dr Prof Sir Madam Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Don Doña Г-н Г-жа Κύριος Κυρία".split()
+_TITLES = {title.lower() for title in TITLES}
+#: One part of a name, such as Berg, McDonald or O'Brien.
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
+#: A whole word that can mention a name again, also in capitals.
+MENTION = regex.compile(rf"(?<!\w)(?:{_NAME}|(?:\p{{Lu}}['’])?\p{{Lu}}{{2,}})(?!\w)")
 #: Letters that trade places within a name, by script and sound, so that it stays pronounceable.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáæèéêëìíîïòóôöœùúûü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _GROUP = {c: (i, letters.index(c)) for i, letters in enumerate(ALPHABETS) for c in letters}
@@ -46,7 +52,7 @@ PATTERN = regex.compile(
     r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
-    rf"|(?P<name>(?<=\b(?:{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}})"
+    rf"|(?P<name>(?<=\b(?:{'|'.join(TITLES)})\.? ){_NAME}(?:[ -]{_NAME}){{0,2}})"
 )
 #: A text without any of these holds no entity; most texts have none.
 _HINT = re.compile(r"@|\d\.\d|\d{3}[ .)-]\d|\d{12}|\+\d|\b(?:" + "|".join(TITLES) + r")\.? ")
@@ -87,7 +93,7 @@ class Surrogates:
         """Letters and digits permuted within their kinds; other characters and the last ``fixed`` ones stay."""
         plain, value, size, places = text.lower(), 0, 1, []
         if len(plain) != len(text):
-            plain = text
+            plain = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         for i, c in enumerate(plain[: len(plain) - fixed]):
             group, index = (-1, int(c)) if c in "0123456789" else _GROUP.get(c, (None, 0))
             if group is not None:
@@ -110,7 +116,7 @@ class Surrogates:
                 local, _, domain = text.rpartition("@")
                 host, _, top = domain.rpartition(".")
                 return self._shaped(f"{local}@{host}", f"email.{top.lower()}") + f".{top}"
-            return " ".join(self._shaped(part, kind, 1) for part in text.split(" "))
+            return re.sub("[^ -]+", lambda part: self._shaped(part[0], kind, 1), text)
         if kind == "ip":
             value = self.permute(int.from_bytes(map(int, text.split("."))), 2**32, kind)
             return ".".join(map(str, value.to_bytes(4)))
@@ -135,17 +141,37 @@ class Surrogates:
         if not _HINT.search(text):
             return text, []
         out, at, found, used = [], 0, [], {}
-        for match in PATTERN.finditer(text):
-            kind, entity = match.lastgroup, match[0]
+        for start, end, kind in find_entities(text):
+            entity = text[start:end]
             new = self.replace(kind, entity)
             if used.setdefault((kind, new), entity) != entity:
                 raise ValueError(f"two entities of kind {kind} have one surrogate")
-            out += [text[at : match.start()], new]
-            at = match.end()
-            found.append((match.start(), at, kind))
+            out += [text[at:start], new]
+            at = end
+            found.append((start, at, kind))
         return "".join([*out, text[at:]]), found
 
 
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each entity, in order and without overlaps.
+
+    A name is recognized after a title; every other mention of one of its parts in the
+    text is an entity too, and parts next to each other are one.
+    """
+    found = [(*match.span(), match.lastgroup) for match in PATTERN.finditer(text)]
+    names = {part.lower() for start, end, kind in found if kind == "name" for part in re.split("[ -]", text[start:end])} - _TITLES
+    if not names:
+        return found
+    starts, ends, mentions = [start for start, *_ in found], [0, *(end for _, end, _ in found)], []
+    for match in MENTION.finditer(text):
+        start, end = match.span()
+        if match[0].lower() in names and ends[bisect_right(starts, start)] <= start:
+            if mentions and text[mentions[-1][1] : start] in (" ", "-"):
+                start = mentions.pop()[0]
+            mentions.append((start, end, "name"))
+    return sorted(found + mentions)
+
+
 def luhn(digits: str) -> bool:
     """Whether the last digit is the check digit of a payment card number."""
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
