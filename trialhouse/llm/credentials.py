@@ -15,7 +15,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 #: Kinds in the order of the report, each with a pattern that matches whole values only.
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 WEAK = {
-    "key": r"(?<![\w+/=-])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![\w+/=-])",
+    "key": r"(?<![\w+/-])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![\w+/=-])",
     "endpoint": r"""https?://[^\s"'<>]+""",
 }
 KINDS = [*STRONG, *WEAK]
