@@ -56,8 +56,8 @@ def match_spans(text: Column, kind: str, pattern: str) -> Column:
 def linked_parts(docs: DataFrame) -> DataFrame:
     """Weak candidates whose other parts lie in their scope: (doc_id, digest, linked spans).
 
-    Parts meet by an equality join on the document and the stretch of text that they
-    lie in or next to, then by their distance.
+    Parts meet by an equality join on the document and a stretch of text that one lies
+    in and the other lies in or next to, then by their distance.
     """
     text = F.col("text")
     parts = (
@@ -68,16 +68,16 @@ def linked_parts(docs: DataFrame) -> DataFrame:
     )
 
     def near(found: DataFrame, others: DataFrame) -> DataFrame:
-        around = F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - 1, F.floor(F.col("end") / SCOPE) + 1))
-        a = found.withColumn("stretch", F.floor(F.col("start") / SCOPE)).alias("a")
-        b = others.withColumn("stretch", around).alias("b")
+        stretches = lambda beside: F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - beside, F.floor(F.col("end") / SCOPE) + beside))
+        a = found.withColumn("stretch", stretches(0)).alias("a")
+        b = others.withColumn("stretch", stretches(1)).alias("b")
         meet = F.expr(f"a.doc_id <=> b.doc_id and a.digest = b.digest and a.stretch = b.stretch and a.start - b.end <= {SCOPE} and b.start - a.end <= {SCOPE}")
         return a.join(b, meet, "left_semi").drop("stretch")
 
     of = lambda kind: parts.where(F.col("rank") == KINDS.index(kind))
     keys = near(of("key"), of("access"))
     linked = keys.unionByName(near(of("endpoint"), keys))
-    return linked.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
+    return linked.groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "rank", "end")).alias("linked"))
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
