@@ -21,9 +21,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies."""
-    linked = jaccard_join.link_similar(docs)
-    return docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, that with the smallest doc_id.
+
+    Rows are compared by number, whatever their doc_id: repeated rows leave one, different
+    texts under one doc_id all stay, and a row without doc_id stays if no row with one is
+    in its group. Texts without words are in no group and stay. The numbers are written
+    first, as they could change if they were computed again.
+    """
+    path = f"{new_work_dir(spark, 'numbered')}/rows"
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    rows = spark.read.parquet(path)
+    linked = jaccard_join.link_similar(rows.selectExpr("row doc_id", "text")).selectExpr("doc_id row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = linked.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first)
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
