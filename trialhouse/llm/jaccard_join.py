@@ -279,6 +279,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     ``component_id`` (smallest doc_id reachable, itself included) and ``class_id``
     (smallest doc_id with the same set). Null and empty texts, texts without words and
     rows without doc_id link with nothing; repeated rows are returned each.
+
+    The links themselves are not returned, and not all are found: texts that others
+    already join are not compared, as a large family of near copies has too many pairs.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "similar")
