@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.llm import credentials, decontamination, jaccard_join, language, language_model, privacy, repeated_passages, token_automaton, toxicity, vector_search
+from trialhouse.llm import credentials, decontamination, jaccard_join, language, language_model, minhash_join, privacy, repeated_passages, token_automaton, toxicity, vector_search
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -39,6 +39,11 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return jaccard_join.link_similar(read(spark, source_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies of every document, and which one of each to keep."""
+    return minhash_join.near_copies(read(spark, source_dir, "documents"))
+
+
 def document_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language-model scores of all documents, learned from four fifths of them."""
     return language_model.score_documents(read(spark, source_dir, "documents"))
