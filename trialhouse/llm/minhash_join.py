@@ -31,7 +31,7 @@ SIMILAR, OF = 85, 100
 #: Sets that are just similar enough miss the threshold with a chance of about 1 in 2 million.
 COORDINATES, MATCHES = 32, 16
 #: Classes and shingles compared with as many others at once.
-BLOCK_CLASSES, BLOCK_SHINGLES = 256, 1 << 20
+BLOCK_CLASSES, BLOCK_SHINGLES = 512, 1 << 20
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
