@@ -10,7 +10,7 @@ code in parentheses, or after ``tel``, ``phone`` or ``fax``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -47,7 +47,21 @@ def personal_matches(col: Column | str) -> Column:
     return total
 
 
+def secret_column(spark: SparkSession, key: bytes) -> Column:
+    """A secret as a column that shows in no plan, log or event: it is looked up from a one-row table when tasks start."""
+    return spark.createDataFrame([(bytearray(key),)], "secret binary").select("secret").scalar()
+
+
 def encrypt_text(col: Column | str, key: Column) -> Column:
-    """AES-GCM encryption of a text, base64-encoded; reversible with the same key."""
+    """The text encrypted with AES-GCM, as Base64 without line breaks: nonce, encrypted text and tag.
+
+    Each value gets a random nonce, so equal texts look different. NULL stays NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.translate(F.base64(F.aes_encrypt(c.cast("binary"), key, F.lit("GCM"))), "\r\n", "")
+
+
+def decrypt_text(col: Column | str, key: Column) -> Column:
+    """The text that ``encrypt_text`` was given; an error if the key is wrong or the value was altered."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.base64(F.aes_encrypt(c, key, F.lit("GCM")))
+    return F.aes_decrypt(F.unbase64(c), key, F.lit("GCM")).cast("string")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.keys import text_key
 from trialhouse.functions.lists import item_country, list_items
 from trialhouse.functions.numbers import first_number
@@ -326,3 +327,19 @@ def enrollment_by_phase(latest_labelled: DataFrame) -> DataFrame:
         F.avg(e).cast("double").alias("mean_enrollment"),
         F.median(e).cast("double").alias("median_enrollment"),
     )
+
+
+def site_count_distribution(clean: DataFrame) -> DataFrame:
+    """How many trials list so many sites in so many countries: site_count, country_count, trials.
+
+    Each trial counts once, by its newest version; of records tied as versions the one with the most sites
+    counts, then with the most countries. Repeated addresses are different sites, empty ones none.
+    """
+    sites = F.filter(list_items("locations"), lambda item: item != "")
+    listed = clean.where(F.col("nct_number").isNotNull()).select(
+        "nct_number", parse_registry_date("last_update_posted").alias("updated"), "landed_at", "file_id",
+        F.coalesce(F.size(sites), F.lit(0)).alias("site_count"),
+        F.coalesce(F.size(F.array_distinct(F.transform(sites, item_country))), F.lit(0)).alias("country_count"),
+    )
+    newest = listed.groupBy("nct_number").agg(F.max(F.struct("updated", "landed_at", "file_id", "site_count", "country_count")).alias("newest"))
+    return newest.groupBy("newest.site_count", "newest.country_count").agg(F.count(F.lit(1)).alias("trials"))

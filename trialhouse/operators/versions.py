@@ -72,6 +72,18 @@ def latest_versions(clean: DataFrame, mode: str = WIDE, with_labels: bool = Fals
     return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def current_records(clean: DataFrame) -> DataFrame:
+    """One whole export record per registry number: that of its newest version.
+
+    Records of one trial that tie as versions are compared column by column in the export's
+    order, and the greatest is kept, so the choice never depends on the order of rows.
+    """
+    rows = clean.where(F.col("nct_number").isNotNull())
+    dated = rows.withColumn("last_update_posted_at", parse_registry_date("last_update_posted"))
+    w = Window.partitionBy("nct_number").orderBy(*newest_first(), *[F.col(c).desc_nulls_last() for c in clean.columns])
+    return dated.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(clean.columns)
+
+
 def newest_per_trial(versions: DataFrame, prefer: str | None = None) -> DataFrame:
     """Keep each registry number's newest row; ``prefer`` breaks exact ties (lower wins)."""
     order = newest_first() + ([F.col(prefer).asc()] if prefer else [])

@@ -6,6 +6,9 @@ the cleaning steps or of the staged dimensional model.
 
 from __future__ import annotations
 
+import base64
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from trialhouse.functions.dates import parse_registry_date
 from trialhouse.functions.keys import INT31, WIDE, text_key
 from trialhouse.functions.lists import item_category, item_country
 from trialhouse.functions.numbers import round_half_away
-from trialhouse.operators import model
+from trialhouse.functions.privacy import encrypt_text, secret_column
+from trialhouse.operators import model, registrations
 from trialhouse.operators.cleaning import (
     flag_repeated_records as repeated_records,
     infer_column_types as column_types,
@@ -23,6 +27,7 @@ from trialhouse.operators.cleaning import (
 from trialhouse.operators.cleaning import (
     redact_personal_data as redact_text_columns,
 )
+from trialhouse.operators.profile import profile_columns
 from trialhouse.plans.common import load_clean_export
 from trialhouse.sources.tables import read_export, read_synonyms
 
@@ -150,3 +155,27 @@ def condition_synonym_standardization(spark: SparkSession, source_dir: str) -> D
 def redact_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """The export with e-mail addresses, phone numbers and titled names masked."""
     return redact_text_columns(load_clean_export(spark, source_dir))
+
+
+def sponsor_key() -> bytes:
+    """The 256-bit key for sponsor names, from the environment variable SPONSOR_KEY, in Base64."""
+    key = base64.b64decode(os.environ.get("SPONSOR_KEY", ""), validate=True)
+    if len(key) != 32:
+        raise ValueError("set SPONSOR_KEY to 32 bytes in Base64")
+    return key
+
+
+def encrypt_sponsor_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export as landed, with the names of sponsors and collaborators readable for key holders only."""
+    names = encrypt_text("sponsor_collaborators", secret_column(spark, sponsor_key()))
+    return read_export(spark, source_dir).withColumn("sponsor_collaborators", names)
+
+
+def profile_raw_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, spellings, list lengths and trials with changing values, per text column of the export."""
+    return profile_columns(load_clean_export(spark, source_dir), "nct_number").withColumnRenamed("varying_rows", "varying_trials")
+
+
+def group_double_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trials registered under several numbers: same lead sponsor, common secondary identifier."""
+    return registrations.group_double_registrations(load_clean_export(spark, source_dir))

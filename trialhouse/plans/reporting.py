@@ -202,3 +202,8 @@ def top_lead_sponsors(spark: SparkSession, source_dir: str, k: int = 10) -> Data
 def enrollment_by_phase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned participants per study type and phase over current trials."""
     return reports.enrollment_by_phase(_latest(spark, source_dir, with_labels=True))
+
+
+def site_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many current trials list so many sites in so many countries."""
+    return reports.site_count_distribution(load_clean_export(spark, source_dir))

@@ -7,6 +7,7 @@ model for each check.
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from trialhouse.functions.keys import WIDE
 from trialhouse.operators import model, quality
 from trialhouse.plans.common import load_clean_export
+from trialhouse.plans.tablesets import TableSet
 from trialhouse.plans.warehouse import PRODUCTION_SCHEMAS
 from trialhouse.sources.storage import new_work_dir
+from trialhouse.sources.tables import read_export
 
 
 def write_staging_layer(
@@ -52,6 +55,25 @@ def build_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def replace_staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the staging layer in place as deliveries land; rows per table after each run.
+
+    The first run sees the earlier half of the deliveries, the second one all. After each run the
+    tables are read under the same names, from whatever build is the current one.
+    """
+    raw = read_export(spark, source_dir)
+    landed = [r.file_id for r in raw.groupBy("file_id").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "file_id").collect()]
+    layer = TableSet(spark, new_work_dir(spark, "staging"))
+    counts = []
+    for run_no, visible in enumerate((landed[: math.ceil(len(landed) / 2)], landed), start=1):
+        staged = model.staged_model(model.clean_export(raw.where(F.col("file_id").isin(visible))))
+        layer.replace({model.STAGING_NAMES[t]: df for t, df in staged.items()})
+        tables = layer.read()
+        rows = reduce(DataFrame.unionByName, [df.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t, df in tables.items()])
+        counts += [(run_no, *r) for r in rows.collect()]
+    return spark.createDataFrame(counts, "run_no int, table_name string, row_count bigint")
+
+
 def gate(results: DataFrame) -> bool:
     """True when every check of a result table passed."""
     return results.where(~F.col("passed")).limit(1).count() == 0
