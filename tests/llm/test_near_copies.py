@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from trialhouse.llm import minhash_join
+from trialhouse.llm import minhash_join, set_blocks
 
 
 def shingles(text: str | None) -> set:
@@ -33,7 +33,7 @@ def groups_of(rows: list[tuple[int | None, str | None]]) -> Counter:
 @pytest.mark.parametrize("block", [5, 256])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     """A large family of copies, each with some words changed, next to other texts with a passage in common."""
-    monkeypatch.setattr(minhash_join, "BLOCK_CLASSES", block)
+    monkeypatch.setattr(set_blocks, "BLOCK_SETS", block)
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
     base, passage, texts = words(120), words(60), []

@@ -7,11 +7,10 @@ join works on groups instead of documents:
 1. Documents with equal sets form a class, classes of equal size and prefix a group. Only
    groups, each once, look for others with a shingle of their prefix in common.
 2. Each group is first compared with a few partners, drawn at random from those with which
-   it shares a shingle, if samples of both seem similar. Groups are then expanded to their
-   classes, and each class is compared in the same way with a few from other components. That
-   joins large families of near copies by a few comparisons per member.
-3. Pairs that share enough of their prefixes and are not in one component yet are
-   compared too, so no link between components is lost.
+   it shares a shingle, if samples of both seem similar. Groups are also expanded to their
+   classes. That joins most families of copies by a few comparisons per member.
+3. All classes that share a prefix shingle, but are not in one component yet, are then compared in
+   blocks, so no link between components is lost.
 
 Pairs are verified on the shingles of their whole texts.
 """
@@ -25,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.components import connected_components
 from trialhouse.llm.exchange import Block, Blocks, Columns, answer, joined, read_answers, sliced_texts
+from trialhouse.llm.set_blocks import components, deal_blocks, similar_sets
 from trialhouse.llm.texts import keyed_texts, mix, slices, window_hashes, word_hashes
+from trialhouse.operators.components import connected_components
 from trialhouse.sources.storage import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -107,7 +107,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         yield several(sets)
 
     top = keyed_texts(docs).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT)
-    keys = np.array([r["key"] for r in top.select("key").toLocalIterator()], np.int64).view(np.uint64)
+    keys = top.select("key").toArrow()["key"].to_numpy().view(np.uint64)
     out = np.zeros(len(keys), [("key", np.uint64), ("place", np.uint64)])
     out["key"], out["place"] = keys, _LAST + np.arange(len(keys), dtype=np.uint64)[::-1]
     return np.sort(out, order="key")
@@ -221,54 +221,23 @@ def alike_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(alike).select("a", "b")
 
 
-def plausible_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (a, b, head_a, head_b) whose groups share enough of their prefixes to be similar.
+def open_holders(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """(posted, node, size, component) for every class and each shingle of its group's prefix that other groups hold.
 
-    Two sets of x and y shingles that are similar share at least ceil(s/(1+s) (x+y)), and
-    all but the last ones of the longer set lie in both prefixes.
+    Classes of one group are also posted under the group itself. ``known`` (node, component) are the components so far.
     """
-    of = lambda side: candidates.where("doc_id = head").selectExpr(f"head head_{side}", f"n_shingles n_{side}", f"tokens.token shared_{side}")
-    least = f"ceil({SIMILAR} * (n_a + n_b) / {SIMILAR + OF}) - ceil({SIMILAR} * greatest(n_a, n_b) / {OF}) + 1"
-    return pairs.join(of("a"), "head_a").join(of("b"), "head_b").where(f"head_a = head_b or size(array_intersect(shared_a, shared_b)) >= {least}").select("a", "b")
+    heads = candidates.where("doc_id = head").select("head", F.explode("tokens.token").alias("token"))
+    members = candidates.selectExpr("doc_id node", "n_shingles size", "head")
+    held = heads.join(members, "head").selectExpr("node", "size", "xxhash64(token) posted").union(members.selectExpr("node", "size", "xxhash64(head, 1) posted"))
+    return held.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def open_holders(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """Every class with each shingle of its group's prefix that classes of other components hold as well.
-
-    ``first`` and ``last`` are holders drawn at random from the smallest and the largest of these components.
-    """
-    heads = candidates.where("doc_id = head").select("head", F.inline("tokens"))
-    members = candidates.select("doc_id", F.col("n_shingles").alias("n"), "head")
-    same_group = members.selectExpr("doc_id", "n", "head", "head token", "0L place", "true by_group")
-    held = heads.join(members, "head").selectExpr("doc_id", "n", "head", "token", "place", "false by_group").union(same_group)
-    held = held.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    drawn = F.expr("struct(component, xxhash64(doc_id, token) drawn, doc_id, n, place)")
-    several = held.groupBy("token", "by_group").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).where("first.component < last.component")
-    return held.join(several, ["token", "by_group"])
-
-
-def may_link(one: str, two: str) -> str:
-    """Whether two holders of a shingle can be similar: as many shingles as both must share follow it in each set."""
-    needed = f"ceil({SIMILAR} * ({one}.n + {two}.n) / {SIMILAR + OF})"
-    return f"""{OF} * least({one}.n, {two}.n) >= {SIMILAR} * greatest({one}.n, {two}.n)
-        and least({one}.n - {one}.place, {two}.n - {two}.place) >= {needed}"""
-
-
-def bridging_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """For each class, one class of another component per shingle, at most: few pairs that join most of what is left."""
-    held = open_holders(candidates, components).selectExpr("struct(doc_id, n, place) one", "if(component = first.component, last, first) two")
-    return held.where(may_link("one", "two")).selectExpr("least(one.doc_id, two.doc_id) a", "greatest(one.doc_id, two.doc_id) b").distinct()
-
-
-def open_pairs(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes in different components that share enough of their prefixes to be similar.
-
-    Shingles whose holders are all in one component are dropped before any pair is formed.
-    """
-    held = open_holders(candidates, components).drop("first", "last")
-    meet = F.expr(f"one.token = two.token and one.by_group = two.by_group and one.doc_id < two.doc_id and one.component <> two.component and {may_link('one', 'two')}")
-    pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.doc_id a", "two.doc_id b", "one.head head_a", "two.head head_b").distinct()
-    return plausible_pairs(pairs, candidates)
+def link_group(table: pa.Table) -> pa.Table:
+    """(a, b) between classes of one group that similar texts join, one row for each class but the first of its component."""
+    nodes = table["node"].to_numpy()
+    first = components(similar_sets(list(shingle_sets(table["text"].to_pylist())), SIMILAR, OF))
+    later = np.flatnonzero(first != np.arange(len(nodes)))
+    return pa.table({"a": nodes[first[later]], "b": nodes[later]})
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -296,8 +265,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
     near = keep(alike_pairs(near, candidates), "near")
     links = keep(verify_links(near, texts), "links")
-    bridging = keep(alike_pairs(bridging_pairs(candidates, connected_components(links)), candidates), "bridging")
-    links = keep(links.union(verify_links(bridging, texts)), "more_links")
-    others = keep(open_pairs(candidates, connected_components(links)), "others")
-    components = connected_components(links.union(verify_links(others, texts))).selectExpr("node leader", "component component_id")
-    return grouped.join(components, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")
+    held = keep(open_holders(candidates, connected_components(links)), "held")
+    several = held.groupBy("posted").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    still_open = keep(held.join(keep(several.select("posted"), "several"), "posted", "left_semi").drop("component"), "open")
+    groups = keep(deal_blocks(still_open, f"{folder}/blocks"), "groups")
+    more = groups.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("posted", "one", "two").applyInArrow(link_group, "a long, b long")
+    reached = connected_components(links.union(keep(more.distinct(), "more"))).selectExpr("node leader", "component component_id")
+    return grouped.join(reached, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")

@@ -113,19 +113,18 @@ def learn_languages(labelled: DataFrame, centroids: int = 4, texts_per_language:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
     chosen = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     sample = labelled.where(chosen).selectExpr("lang", "cast(text as binary) text").mapInArrow(vectors, "lang string, counts binary")
-    by_lang: dict[str, list[np.ndarray]] = {}
-    for lang, counts in sample.toLocalIterator():
-        by_lang.setdefault(lang, []).append(np.frombuffer(counts, np.float32))
-    found, languages, accepted = [], [], []
-    for lang in sorted(by_lang):
-        own = unit(np.log1p(np.vstack(sorted(by_lang.pop(lang), key=bytes))) * idf)
+
+    def fit(table: pa.Table) -> pa.Table:
+        own = unit(np.log1p(np.vstack([np.frombuffer(c, np.float32) for c in sorted(table["counts"].to_pylist())])) * idf)
         own = own[own.any(1)]
-        if len(own):
-            centres = cluster(own, centroids)
-            found.append(centres)
-            languages += [lang] * len(centres)
-            accepted += [slack * float((own @ centres.T).max(1).min())] * len(centres)
-    return LanguageModel(idf, np.vstack(found).astype(np.float32) if found else np.zeros((0, GRAMS), np.float32), languages, np.array(accepted))
+        centres = cluster(own, centroids) if len(own) else own
+        least = slack * float((own @ centres.T).max(1).min()) if len(own) else 0.0
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(centres), "centre": [c.astype(np.float32).tobytes() for c in centres], "accepted": [least] * len(centres)}, kinds)
+
+    kinds = pa.schema([("lang", pa.string()), ("centre", pa.binary()), ("accepted", pa.float64())])
+    found = sample.groupBy("lang").applyInArrow(fit, "lang string, centre binary, accepted double").orderBy("lang", "centre").collect()
+    centres = np.vstack([np.zeros((0, GRAMS), np.float32), *(np.frombuffer(r["centre"], np.float32) for r in found)])
+    return LanguageModel(idf, centres, [r["lang"] for r in found], np.array([r["accepted"] for r in found]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,7 +143,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language is identified, that is, not rejected."""
+    """The rows of ``docs`` whose language is identified, that is, not rejected.
+
+    A model that knows no language, as no text was labelled, can't judge: all rows stay.
+    """
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return filter_rows(docs, lambda: lambda texts: [not rejected for *_, rejected in shared.value.predict(texts)])
 

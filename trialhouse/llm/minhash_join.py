@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.components import connected_components
+from trialhouse.llm.set_blocks import components, deal_blocks, similar_sets
 from trialhouse.llm.texts import keyed_texts, lists, mix, slices, window_hashes, word_hashes
+from trialhouse.operators.components import connected_components
 from trialhouse.sources.storage import new_work_dir
 
 SHINGLE_WORDS = 3
@@ -30,8 +31,6 @@ SHINGLE_WORDS = 3
 SIMILAR, OF = 85, 100
 #: Sets that are just similar enough miss the threshold with a chance of about 1 in 2 million.
 COORDINATES, MATCHES = 32, 16
-#: Classes and shingles compared with as many others at once.
-BLOCK_CLASSES, BLOCK_SHINGLES = 512, 1 << 20
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -83,57 +82,16 @@ def post_classes(classes: DataFrame, folder: str) -> DataFrame:
     return by_class.where(f"size(pairs) >= {MATCHES}").selectExpr("class", f"explode(slice(pairs.posted, 1, size(pairs) - {MATCHES} + 1)) posted")
 
 
-def deal_blocks(posts: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
-    """(posted, one, two, class): every two classes with a pair in common meet in a group (posted, one, two).
-
-    Of several pairs with the same classes one is enough.
-    """
-    sized = posts.join(classes.select("class", "n_shingles"), "class")
-    found = sized.groupBy("posted").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(F.xxhash64("class").cast("decimal(20,0)")).alias("who")).where("n > 1")
-    blocks = f"bigint(greatest(ceil(n / {BLOCK_CLASSES}), least(n, ceil(size / {BLOCK_SHINGLES})))) blocks"
-    found.groupBy("n", "size", "who").agg(F.min("posted").alias("posted")).selectExpr("posted", blocks).write.parquet(f"{folder}/lists")
-    held = posts.join(posts.sparkSession.read.parquet(f"{folder}/lists"), "posted").withColumn("own", F.expr("pmod(xxhash64(class, 7), blocks)"))
-    return held.selectExpr("posted", "class", "own", "explode(sequence(0L, blocks - 1)) other").selectExpr("posted", "least(own, other) one", "greatest(own, other) two", "class")
-
-
-def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the sets share; the places of a set with itself have no meaning."""
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle, holders = np.unique(flat, return_inverse=True, return_counts=True)
-    several = holders[shingle] > 1
-    shingle, owner = (np.cumsum(holders > 1) - 1)[shingle[several]], owner[several]
-    order = np.argsort(shingle, kind="stable")
-    shingle, owner = shingle[order], owner[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    for begin in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4096):
-        x, y = np.searchsorted(shingle, [begin, begin + 4096])
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[owner[x:y], shingle[x:y] - begin] = 1
-        both += held @ held.T
-    return both.astype(np.int64)
-
-
 def link_block(table: pa.Table) -> pa.Table:
     """(a, b) between classes of one group that similar sets join, one row for each class but the first of its component."""
-    classes, drawn = table["class"].to_numpy(), np.stack(table["signature"].to_numpy())
-    matches = sum((c[:, None] == c[None, :]).astype(np.uint8) for c in drawn.T)
-    near = matches >= MATCHES
+    classes, drawn = table["node"].to_numpy(), np.stack(table["signature"].to_numpy())
+    near = sum((c[:, None] == c[None, :]).astype(np.uint8) for c in drawn.T) >= MATCHES
     rows = np.flatnonzero(near.sum(axis=1) > 1)
     if not len(rows):
-        return table.select(["class", "class"]).rename_columns(["a", "b"]).slice(0, 0)
+        return pa.table({"a": classes[:0], "b": classes[:0]})
     shingles = table["shingles"].combine_chunks().take(rows)
-    sizes = shingles.value_lengths().to_numpy()
-    sets = np.split(shingles.flatten().to_numpy(), np.cumsum(sizes)[:-1])
-    both = common_shingles(sets)
-    linked = near[np.ix_(rows, rows)] & (OF * both >= SIMILAR * (sizes[:, None] + sizes[None, :] - both))
-    np.fill_diagonal(linked, True)
-    first = np.arange(len(rows))
-    while True:
-        least = np.where(linked, first, len(rows)).min(axis=1)
-        least = least[least]
-        if (least == first).all():
-            break
-        first = least
+    sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
+    first = components(near[np.ix_(rows, rows)] & similar_sets(sets, SIMILAR, OF))
     joined = np.flatnonzero(first != np.arange(len(rows)))
     return pa.table({"a": classes[rows[first[joined]]], "b": classes[rows[joined]]})
 
@@ -160,14 +118,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     described = keep(describe_sets(docs, shingles=False), "described")
     linkable = described.where("n_shingles > 0 and doc_id is not null")
     classes = keep(linkable.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
-    groups = keep(deal_blocks(keep(post_classes(classes, folder), "posts"), classes, folder), "groups")
-    wanted = keep(classes.join(groups.select("class"), "class", "left_semi").select("doc_id").distinct(), "wanted")
+    posts = keep(post_classes(classes, folder).join(classes.selectExpr("class", "n_shingles size"), "class").withColumnRenamed("class", "node"), "posts")
+    groups = keep(deal_blocks(posts, f"{folder}/lists"), "groups")
+    wanted = keep(classes.join(groups.selectExpr("node class"), "class", "left_semi").select("doc_id").distinct(), "wanted")
     sets = describe_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingles=True).dropDuplicates(["class"])
-    links = groups.join(sets.select("class", "signature", "shingles"), "class").groupBy("posted", "one", "two").applyInArrow(link_block, "a long, b long")
-    components = keep(connected_components(keep(links.distinct(), "links")).withColumnRenamed("node", "class"), "components")
+    links = groups.join(sets.selectExpr("class node", "signature", "shingles"), "node").groupBy("posted", "one", "two").applyInArrow(link_block, "a long, b long")
+    joined = keep(connected_components(keep(links.distinct(), "links")).withColumnRenamed("node", "class"), "joined")
     first = classes.selectExpr("class", "doc_id first_id")
-    smallest = first.join(components, "class").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = first.join(components.join(smallest, "component"), "class", "left")
+    smallest = first.join(joined, "class").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = first.join(joined.join(smallest, "component"), "class", "left")
     known = described.select("doc_id", "class", "n_shingles").join(named, "class", "left")
     component = F.expr("if(n_shingles > 0 and doc_id is not null, coalesce(component_id, first_id), doc_id)").alias("component_id")
     return known.select("doc_id", "n_shingles", component).withColumn("kept", F.expr("doc_id is null or doc_id = component_id"))
