@@ -16,7 +16,7 @@ from trialhouse.sources.storage import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops texts in none of the corpus' languages, such as texts without letters."""
+    """Drops texts in none of the corpus' languages, such as texts without letters. Without any label all stay."""
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
@@ -29,12 +29,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
     first, as they could change if they were computed again.
     """
     path = f"{new_work_dir(spark, 'numbered')}/rows"
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path, compression="zstd")
     rows = spark.read.parquet(path)
-    linked = jaccard_join.link_similar(rows.selectExpr("row doc_id", "text")).selectExpr("doc_id row", "component_id")
+    linked = jaccard_join.link_similar(rows.selectExpr("row doc_id", "document.text")).selectExpr("doc_id row", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
-    kept = linked.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first)
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    kept = linked.join(rows.selectExpr("row", "document.doc_id"), "row").groupBy("component_id").agg(first)
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
