@@ -9,8 +9,8 @@ join works on groups instead of documents:
 2. Each group is first compared with a few partners, drawn at random from those with which
    it shares a shingle, if samples of both seem similar. Groups are also expanded to their
    classes. That joins most families of copies by a few comparisons per member.
-3. All classes that share a prefix shingle, but are not in one component yet, are then compared in
-   blocks, so no link between components is lost.
+3. Classes that share a prefix shingle, but are not in one component yet, are then compared: pair by
+   pair where few hold the shingle, in blocks where many do. So no link between components is lost.
 
 Pairs are verified on the shingles of their whole texts.
 """
@@ -40,6 +40,8 @@ COUNTED_AT_ONCE = 1 << 20
 PARTNERS = 3
 #: Share of equal sampled shingles from which partners are compared; changes the work, not the result.
 ALIKE = 0.6
+#: Holders of a shingle up to which single pairs are compared instead of blocks; changes the work, not the result.
+PAIRED = 32
 _LAST = np.uint64(1 << 63)
 
 
@@ -222,16 +224,32 @@ def alike_pairs(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def open_holders(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """(posted, node, size, component) for every class and each shingle of its group's prefix that other groups hold.
+    """(posted, node, size, place, head, component) for every class and each shingle of its group's prefix that other groups hold.
 
-    Classes of one group are also posted under the group itself. ``known`` (node, component) are the components so far.
+    ``place`` is that of the shingle in the common order. Classes of one group are also posted under the
+    group itself. ``known`` (node, component) are the components so far.
     """
-    heads = candidates.where("doc_id = head").select("head", F.explode("tokens.token").alias("token"))
+    heads = candidates.where("doc_id = head").select("head", F.inline("tokens"))
     members = candidates.selectExpr("doc_id node", "n_shingles size", "head")
-    held = heads.join(members, "head").selectExpr("node", "size", "xxhash64(token) posted").union(members.selectExpr("node", "size", "xxhash64(head, 1) posted"))
+    held = heads.join(members, "head").selectExpr("node", "size", "place", "head", "xxhash64(token) posted").union(members.selectExpr("node", "size", "0L place", "head", "xxhash64(head, 1) posted"))
     return held.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def open_pairs(held: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(a, b) of holders of a shingle in different components that can be similar.
+
+    Two sets of x and y shingles that are similar share at least ceil(s/(1+s) (x+y)). So many must follow the
+    common one in each set, and all but the last ones of the longer set lie in both prefixes.
+    """
+    meet = F.expr(f"""one.posted = two.posted and one.node < two.node and one.component <> two.component
+        and {OF} * least(one.size, two.size) >= {SIMILAR} * greatest(one.size, two.size)
+        and least(one.size - one.place, two.size - two.place) >= ceil({SIMILAR} * (one.size + two.size) / {SIMILAR + OF})""")
+    pairs = held.alias("one").join(held.alias("two"), meet).selectExpr("one.node a", "two.node b", "one.head head_a", "two.head head_b").distinct()
+    of = lambda side: candidates.where("doc_id = head").selectExpr(f"head head_{side}", f"n_shingles n_{side}", f"tokens.token shared_{side}")
+    least = f"ceil({SIMILAR} * (n_a + n_b) / {SIMILAR + OF}) - ceil({SIMILAR} * greatest(n_a, n_b) / {OF}) + 1"
+    return pairs.join(of("a"), "head_a").join(of("b"), "head_b").where(f"head_a = head_b or size(array_intersect(shared_a, shared_b)) >= {least}").select("a", "b")
+
+
 def link_group(table: pa.Table) -> pa.Table:
     """(a, b) between classes of one group that similar texts join, one row for each class but the first of its component."""
     nodes = table["node"].to_numpy()
@@ -266,9 +284,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
     near = keep(alike_pairs(near, candidates), "near")
     links = keep(verify_links(near, texts), "links")
     held = keep(open_holders(candidates, connected_components(links)), "held")
-    several = held.groupBy("posted").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    still_open = keep(held.join(keep(several.select("posted"), "several"), "posted", "left_semi").drop("component"), "open")
-    groups = keep(deal_blocks(still_open, f"{folder}/blocks"), "groups")
-    more = groups.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("posted", "one", "two").applyInArrow(link_group, "a long, b long")
-    reached = connected_components(links.union(keep(more.distinct(), "more"))).selectExpr("node leader", "component component_id")
+    several = held.groupBy("posted").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    several = keep(several.select("posted", "n"), "several")
+    few = held.join(several.where(f"n <= {PAIRED}"), "posted", "left_semi")
+    links = keep(links.union(verify_links(keep(open_pairs(few, candidates), "others"), texts)), "more_links")
+    many = keep(held.join(several.where(f"n > {PAIRED}"), "posted", "left_semi").select("posted", "node", "size"), "many")
+    groups = keep(deal_blocks(many, f"{folder}/blocks"), "groups")
+    grouped_links = groups.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("posted", "one", "two").applyInArrow(link_group, "a long, b long")
+    reached = connected_components(links.union(keep(grouped_links.distinct(), "links_in_blocks"))).selectExpr("node leader", "component component_id")
     return grouped.join(reached, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")
