@@ -41,7 +41,7 @@ PARTNERS = 3
 #: Share of equal sampled shingles from which partners are compared; changes the work, not the result.
 ALIKE = 0.6
 #: Holders of a shingle up to which single pairs are compared instead of blocks; changes the work, not the result.
-PAIRED = 32
+PAIRED = 256
 _LAST = np.uint64(1 << 63)
 
 
@@ -251,11 +251,18 @@ def open_pairs(held: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def link_group(table: pa.Table) -> pa.Table:
-    """(a, b) between classes of one group that similar texts join, one row for each class but the first of its component."""
-    nodes = table["node"].to_numpy()
-    first = components(similar_sets(list(shingle_sets(table["text"].to_pylist())), SIMILAR, OF))
-    later = np.flatnonzero(first != np.arange(len(nodes)))
-    return pa.table({"a": nodes[first[later]], "b": nodes[later]})
+    """(a, b) of components so far that similar texts of one group join, one row for each but the first."""
+    known = table["component"].to_numpy()
+    linked = similar_sets(list(shingle_sets(table["text"].to_pylist())), SIMILAR, OF) | (known[:, None] == known[None, :])
+    joined = np.unique(np.stack([known[components(linked)], known], axis=1), axis=0)
+    joined = joined[joined[:, 0] != joined[:, 1]]
+    return pa.table({"a": joined[:, 0], "b": joined[:, 1]})
+
+
+def between_components(links: DataFrame, known: DataFrame) -> DataFrame:
+    """``links`` (a, b) between nodes as links between their components so far."""
+    of = lambda side: known.selectExpr(f"node {side}", f"component component_{side}")
+    return links.join(of("a"), "a", "left").join(of("b"), "b", "left").selectExpr("coalesce(component_a, a) a", "coalesce(component_b, b) b").where("a <> b")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -283,13 +290,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
     near = candidates.selectExpr("doc_id", "explode(if(doc_id = head, partners, array(head))) other").selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b").distinct()
     near = keep(alike_pairs(near, candidates), "near")
     links = keep(verify_links(near, texts), "links")
-    held = keep(open_holders(candidates, connected_components(links)), "held")
+    known = keep(connected_components(links), "known")
+    held = keep(open_holders(candidates, known), "held")
     several = held.groupBy("posted").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     several = keep(several.select("posted", "n"), "several")
     few = held.join(several.where(f"n <= {PAIRED}"), "posted", "left_semi")
-    links = keep(links.union(verify_links(keep(open_pairs(few, candidates), "others"), texts)), "more_links")
-    many = keep(held.join(several.where(f"n > {PAIRED}"), "posted", "left_semi").select("posted", "node", "size"), "many")
+    pairs = between_components(verify_links(keep(open_pairs(few, candidates), "others"), texts), known)
+    many = keep(held.join(several.where(f"n > {PAIRED}"), "posted", "left_semi").select("posted", "node", "size", "component"), "many")
     groups = keep(deal_blocks(many, f"{folder}/blocks"), "groups")
-    grouped_links = groups.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("posted", "one", "two").applyInArrow(link_group, "a long, b long")
-    reached = connected_components(links.union(keep(grouped_links.distinct(), "links_in_blocks"))).selectExpr("node leader", "component component_id")
+    blocks = groups.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("posted", "one", "two").applyInArrow(link_group, "a long, b long")
+    wider = keep(connected_components(keep(pairs.union(blocks).distinct(), "open_links")), "wider")
+    members = candidates.selectExpr("doc_id node").join(known, "node", "left").selectExpr("node leader", "coalesce(component, node) first")
+    reached = members.join(wider.withColumnRenamed("node", "first"), "first", "left").selectExpr("leader", "coalesce(component, first) component_id")
     return grouped.join(reached, "leader", "left").selectExpr("doc_id", "n_shingles", "coalesce(component_id, leader) component_id", "leader class_id")

@@ -19,14 +19,15 @@ _COLUMNS = 4096
 def deal_blocks(held: DataFrame, folder: str) -> DataFrame:
     """(posted, one, two, node): every two holders of a key meet in a group (posted, one, two).
 
-    ``held`` has a row (posted, node, size) for each key ``posted`` and holder. It is read twice, so it
-    should be a written table. Of several keys with the same holders one is enough.
+    ``held`` has a row (posted, node, size) for each key ``posted`` and holder; further columns are kept. It is
+    read twice, so it should be a written table. Of several keys with the same holders one is enough.
     """
     found = held.groupBy("posted").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who")).where("n > 1")
     blocks = f"bigint(greatest(ceil(n / {BLOCK_SETS}), least(n, ceil(size / {BLOCK_MEMBERS})))) blocks"
     found.groupBy("n", "size", "who").agg(F.min("posted").alias("posted")).selectExpr("posted", blocks).write.parquet(folder)
     dealt = held.join(held.sparkSession.read.parquet(folder), "posted").withColumn("own", F.expr("pmod(xxhash64(node, 7), blocks)"))
-    return dealt.selectExpr("posted", "node", "own", "explode(sequence(0L, blocks - 1)) other").selectExpr("posted", "least(own, other) one", "greatest(own, other) two", "node")
+    kept = [c for c in held.columns if c not in ("posted", "size")]
+    return dealt.selectExpr("posted", *kept, "own", "explode(sequence(0L, blocks - 1)) other").selectExpr("posted", "least(own, other) one", "greatest(own, other) two", *kept)
 
 
 def similar_sets(sets: list[np.ndarray], similar: int, of: int) -> np.ndarray:
