@@ -9,8 +9,9 @@ is averaged over the samples.
 Counts and seatings of all pairs and words live in shards; blocks of documents ask for
 those that they hold (see ``exchange``). So the model grows with the corpus and no
 task or broadcast holds it whole. While a pair's tables are sampled, the probability
-that its parent gives is the estimate of the blocks that hold the pair, each of them a
-random part of the corpus.
+that its parent gives is estimated from the counts of its two words in all training
+texts. Random draws depend on the pair alone. So the model is the same however the
+documents are dealt into blocks, and texts that are only scored change nothing in it.
 """
 
 from __future__ import annotations
@@ -47,23 +48,42 @@ def leaving_empties(discount: float, size: int = 256) -> np.ndarray:
     return out
 
 
-def sample_tables(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def alone_chance(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """Chance that a random customer sits alone.
+
+    It hardly depends on more than the share of tables among many customers, so beyond
+    the exact figures the largest ones are read off at the same share (error below 0.003).
+    """
+    exact = leaving_empties(discount)
+    top = len(exact) - 1
+    place = 1 + (tables - 1) * np.minimum(1, (top - 1) / np.maximum(customers - 1, 1))
+    low = place.astype(np.int64)
+    row = np.minimum(customers, top)
+    return exact[row, low] + (place - low) * (exact[row, np.minimum(low + 1, top)] - exact[row, low])
+
+
+def expected_tables(customers: np.ndarray, strength: np.ndarray | float, discount: float) -> np.ndarray:
+    """Tables that so many customers open on average, if opening one weighs ``strength`` at first."""
+    return strength / discount * ((1 + customers / strength) ** discount - 1)
+
+
+def draws(keys: np.ndarray, turn: int) -> np.ndarray:
+    """Numbers from 0 to 1 that depend on each key and the turn alone."""
+    return (mix(keys + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) * 2.0**-53
+
+
+def sample_tables(customers: np.ndarray, fresh: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
     """Numbers of tables for one dish each, one row per sample.
 
     ``fresh`` is the weight of opening a table. In each step one customer per dish
-    gets up, which may clear a table, and sits down again.
+    gets up, which may clear a table, and sits down again. Equal ``keys`` draw alike.
     """
-    alone = leaving_empties(discount)
-    top = len(alone) - 1
-    guess = fresh / discount * ((1 + customers / fresh) ** discount - 1)
-    tables = np.clip(np.rint(guess), 1, customers).astype(np.int64)
+    tables = np.clip(np.rint(expected_tables(customers, fresh, discount)), 1, customers).astype(np.int64)
     out = []
     for step in range(1, BURN_IN + GAP * (SAMPLES - 1) + 1):
-        few = alone[np.minimum(customers, top), np.minimum(tables, top)]
-        chance = np.where(customers <= top, few, discount * (tables - 1) / np.maximum(customers - 1, 1))
-        tables = tables - ((rng.random(len(tables)) < chance) & (customers > 1))
+        tables = tables - ((draws(keys, 2 * step) < alone_chance(customers, tables, discount)) & (customers > 1))
         opened = fresh / (fresh + np.maximum(customers - 1 - discount * tables, 0))
-        tables = np.where(customers > 1, tables + (rng.random(len(tables)) < opened), 1)
+        tables = np.where(customers > 1, tables + (draws(keys, 2 * step + 1) < opened), 1)
         tables = np.maximum(tables, 1)
         if step >= BURN_IN and (step - BURN_IN) % GAP == 0:
             out.append(tables)
@@ -105,11 +125,55 @@ class Tokens:
         return count, tables, own
 
 
-def ask_pairs(block: Block, _: list[Columns]) -> Columns:
+def ask_counts(block: Block, _: list[Columns]) -> Columns:
+    tokens = Tokens(block)
+    return {"key": tokens.words, "count": tokens.count.astype(np.uint32)}
+
+
+def count_words(entries: Columns) -> Columns:
+    """Counts of the words in the order asked; one more entry at the end has the shard's totals."""
+    total, back, blocks = per_key(entries)
+    count = total["count"]
+    return {
+        "block": np.concatenate([entries["block"], blocks]),
+        "count": np.concatenate([count[back], np.full(len(blocks), count.sum())]),
+        "kinds": np.concatenate([np.zeros(len(back), np.int64), np.full(len(blocks), (count > 0).sum())]),
+    }
+
+
+def per_key(entries: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """Sums of the entries of each key, which key each entry has, and the blocks that asked."""
+    order, runs = same_key_runs(entries["key"])
+    total = {name: np.add.reduceat(a[order].astype(np.int64), runs) if len(runs) else np.zeros(0, np.int64) for name, a in entries.items() if name not in ("key", "block", "asked")}
+    back = np.empty(len(order), np.int64)
+    back[order] = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(order))))
+    return total | {"key": entries["key"][order[runs]]}, back, np.unique(entries["block"])
+
+
+def word_facts(tokens: Tokens, messages: list[Columns]) -> tuple[Columns, dict[str, int]]:
+    """What the shards told about each word of the block, and their totals."""
+    names = [name for name in messages[0] if name != "shard"]
+    order = np.argsort(tokens.words % np.uint64(len(messages)), kind="stable")
+    known = {}
+    for name in names:
+        known[name] = np.zeros(len(tokens.words), np.int64)
+        known[name][order] = np.concatenate([m[name][:-1] for m in messages])
+    return known, {name: sum(int(m[name][-1]) for m in messages) for name in names}
+
+
+def customers_after(tokens: Tokens, count: np.ndarray) -> np.ndarray:
+    """How many tokens follow each word; as many texts start as end."""
+    after = count.copy()
+    after[np.searchsorted(tokens.words, START)] = count[np.searchsorted(tokens.words, END)]
+    return after
+
+
+def ask_pairs(block: Block, told: list[Columns]) -> Columns:
     tokens = Tokens(block)
-    followers = np.bincount(tokens.pair_before, tokens.pair_count > 0, len(tokens.words))
-    share = (tokens.count + 0.5) / (tokens.count.sum() + 0.5 * len(tokens.words))
-    fresh = (STRENGTH + DISCOUNT * followers[tokens.pair_before]) * share[tokens.pair_token]
+    known, total = word_facts(tokens, told)
+    opened = expected_tables(customers_after(tokens, known["count"]), STRENGTH, DISCOUNT)
+    share = (known["count"] + 0.5) / (total["count"] + 0.5 * (total["kinds"] + 1))
+    fresh = (STRENGTH + DISCOUNT * opened[tokens.pair_before]) * share[tokens.pair_token]
     return {"key": tokens.pairs, "count": tokens.pair_count.astype(np.uint32), "fresh": np.clip(np.rint(4 * np.log2(fresh)), -127, 127).astype(np.int8)}
 
 
@@ -121,10 +185,11 @@ def seat_pairs(entries: Columns) -> Columns:
     sizes = np.diff(np.append(runs, len(order)))
     own_count = entries["count"][order].astype(np.int64)
     total = np.add.reduceat(own_count, runs)
-    fresh = 2.0 ** (np.add.reduceat(entries["fresh"][order].astype(float), runs) / sizes / 4)
+    keys = entries["key"][order[runs]]
+    fresh = 2.0 ** (entries["fresh"][order[runs]] / 4)
     tables = np.repeat(np.minimum(total, 1)[None], SAMPLES, 0)
     many = total > 1
-    tables[:, many] = sample_tables(total[many], fresh[many], DISCOUNT, np.random.default_rng(7))
+    tables[:, many] = sample_tables(total[many], fresh[many], DISCOUNT, keys[many])
     first = np.zeros(len(order), bool)
     first[runs] = True
     told = np.repeat(total, sizes)
@@ -147,13 +212,8 @@ def ask_words(block: Block, told: list[Columns]) -> Columns:
 
 def seat_words(entries: Columns) -> Columns:
     """Counts and tables of the words in the order asked; one more entry at the end has the shard's totals."""
-    order, runs = same_key_runs(entries["key"])
-    sizes = np.diff(np.append(runs, len(order)))
-    total = {name: np.add.reduceat(a[order].astype(np.int64), runs) if len(runs) else np.zeros(0, np.int64) for name, a in entries.items() if name not in ("key", "block", "asked")}
-    blocks = np.unique(entries["block"])
+    total, back, blocks = per_key(entries)
     kinds = int((total["count"] > 0).sum())
-    back = np.empty(len(order), np.int64)
-    back[order] = np.repeat(np.arange(len(runs)), sizes)
     out = {"block": np.concatenate([entries["block"], blocks])}
     add = lambda values, one: np.concatenate([values[back], np.full(len(blocks), one)])
     out["count"] = add(total["count"], total["count"].sum())
@@ -162,7 +222,7 @@ def seat_words(entries: Columns) -> Columns:
         seated = np.zeros(len(sent), np.int64)
         used = sent > 0
         if used.any():
-            seated[used] = sample_tables(sent[used], np.full(int(used.sum()), WORD_DISCOUNT), WORD_DISCOUNT, np.random.default_rng(m))[-1]
+            seated[used] = sample_tables(sent[used], np.full(int(used.sum()), WORD_DISCOUNT), WORD_DISCOUNT, total["key"][used] + np.uint64(m))[-1]
         out[f"sent{m}"] = add(sent, sent.sum())
         out[f"seated{m}"] = add(seated, seated.sum())
         out[f"tables{m}"] = add(total[f"tables{m}"], kinds)
@@ -181,7 +241,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored each; those without doc_id are learned from.
     """
     blocks = Blocks(docs)
-    pairs = answer(blocks.ask(ask_pairs), seat_pairs)
+    counts = answer(blocks.ask(ask_counts), count_words)
+    pairs = answer(blocks.ask(ask_pairs, counts), seat_pairs)
     words = answer(blocks.ask(ask_words, pairs), seat_words)
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
@@ -189,16 +250,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         tokens = Tokens(block)
         messages = read_answers(told)
         pair_count, pair_tables, _ = tokens.pair_tables([m for m in messages if "own" in m])
-        facts = [m for m in messages if "own" not in m]
-        total = {name: sum(int(m[name][-1]) for m in facts) for name in facts[0]}
-        order = np.argsort(tokens.words % np.uint64(len(facts)), kind="stable")
-        known = {}
-        for name in facts[0]:
-            known[name] = np.zeros(len(tokens.words), np.int64)
-            known[name][order] = np.concatenate([m[name][:-1] for m in facts])
+        known, total = word_facts(tokens, [m for m in messages if "own" not in m])
         n, kinds = total["count"], total["tables0"]
-        served = known["count"].copy()
-        served[np.searchsorted(tokens.words, START)] = known["count"][np.searchsorted(tokens.words, END)]
+        served = customers_after(tokens, known["count"])
         chance = np.zeros(len(tokens.pairs))
         for m in range(SAMPLES):
             sent, seated = total[f"sent{m}"], total[f"seated{m}"]

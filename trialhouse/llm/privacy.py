@@ -1,7 +1,7 @@
 """Replacing personal data in texts by consistent surrogates.
 
-Every detected entity is read in a canonical form (digits of a number, lower-case
-address, name without case) and sent through a keyed permutation of all entities
+Every detected entity is read in a canonical form (digits of a number, address and
+name without case and with composed letters) and sent through a keyed permutation of all entities
 of the same kind and shape. So one entity has one surrogate wherever and however
 it is written, two entities never share one, and none keeps its own: the
 permutation is a conjugated shift, which has no fixed point. No table of
@@ -9,7 +9,10 @@ entities is gathered, and the same key gives the same surrogates in every run.
 
 Surrogates keep the type and format: grouping and country code of telephone
 numbers, valid or invalid check digits of cards, letter case, script, and the
-title and last letter of names, which carry the gender.
+title and last letter of names, which carry the gender in Latin, Cyrillic and Greek.
+
+A name is recognized after a title, after words that introduce one, or where the text
+has an address made of its parts.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,10 +34,15 @@ from trialhouse.llm.texts import slices
 #: Titles that announce a name, in the languages of the corpus.
 TITLES = "Mr Mrs Ms Miss Dr Prof Sir Madam Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Don Doña Г-н Г-жа Κύριος Κυρία".split()
 _TITLES = {title.lower() for title in TITLES}
-#: One part of a name, such as Berg, McDonald or O'Brien.
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
+#: Words that introduce a name, in the languages of the corpus.
+INTRODUCTIONS = ["[Mm]y name is", "Dear", "[Mm]ein Name ist", "[Ii]ch heiße", "[Jj]e m['’]appelle", "[Mm]e llamo", "[Mm]i nombre es", "[Мм]еня зовут", "[Μμ]ε λένε", "Name:", "Nom:", "Nombre:", "Имя:"]
+_PART = r"\p{Lu}\p{M}*(?:\p{Ll}\p{M}*)+"
+#: One part of a name, such as Berg, McDonald or O'Brien, or a word in a script without case.
+_NAME = rf"(?:(?:\p{{Lu}}['’])?(?:{_PART})+|\p{{Han}}{{2,4}}|(?:(?!\p{{Han}})[\p{{Lo}}\p{{Georgian}}]\p{{M}}*){{2,}})"
+_INITIALS = r"(?:\p{Lu}\.[ -]?)"
 #: A whole word that can mention a name again, also in capitals.
-MENTION = regex.compile(rf"(?<!\w)(?:{_NAME}|(?:\p{{Lu}}['’])?\p{{Lu}}{{2,}})(?!\w)")
+MENTION = regex.compile(rf"(?<!\w)(?:{_NAME}|(?:\p{{Lu}}['’])?(?:\p{{Lu}}\p{{M}}*){{2,}})(?!\w)")
+_HAN = regex.compile(r"\p{Han}+")
 #: Letters that trade places within a name, by script and sound, so that it stays pronounceable.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáæèéêëìíîïòóôöœùúûü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _GROUP = {c: (i, letters.index(c)) for i, letters in enumerate(ALPHABETS) for c in letters}
@@ -52,10 +61,29 @@ PATTERN = regex.compile(
     r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
-    rf"|(?P<name>(?<=\b(?:{'|'.join(TITLES)})\.? ){_NAME}(?:[ -]{_NAME}){{0,2}})"
+    rf"|(?P<name>(?<=\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(INTRODUCTIONS)}) )(?!(?:{'|'.join(TITLES)})\b){_INITIALS}{{0,3}}{_NAME}(?:[ -]{_INITIALS}?{_NAME}){{0,2}})"
 )
 #: A text without any of these holds no entity; most texts have none.
-_HINT = re.compile(r"@|\d\.\d|\d{3}[ .)-]\d|\d{12}|\+\d|\b(?:" + "|".join(TITLES) + r")\.? ")
+_HINT = re.compile(r"@|\d\.\d|\d{3}[ .)-]\d|\d{12}|\+\d|\b(?:(?:" + "|".join(TITLES) + r")\.?|" + "|".join(INTRODUCTIONS) + ") ")
+
+
+def canonical(text: str) -> str:
+    """The form in which two spellings of one name or address are equal."""
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).lower())
+
+
+@lru_cache(10_000)
+def neighbours(letter: str) -> str:
+    """The letters that ``letter``, in lower case, can trade places with, itself included.
+
+    Letters outside ``ALPHABETS`` trade with those of their kind among the 64 code
+    points around them, which belong to one script.
+    """
+    if letter in _GROUP:
+        return ALPHABETS[_GROUP[letter][0]]
+    kind = lambda c: (unicodedata.category(c), c.upper().lower() == c, len(c.upper()))
+    begin = ord(letter) & ~63
+    return "".join(c for c in map(chr, range(begin, begin + 64)) if c == letter or c not in _GROUP and c.lower() == c and kind(c) == kind(letter) and unicodedata.normalize("NFC", c) == c)
 
 
 class Surrogates:
@@ -91,15 +119,15 @@ class Surrogates:
 
     def _shaped(self, text: str, kind: str, fixed: int = 0) -> str:
         """Letters and digits permuted within their kinds; other characters and the last ``fixed`` ones stay."""
+        text = unicodedata.normalize("NFC", text)
         plain, value, size, places = text.lower(), 0, 1, []
         if len(plain) != len(text):
             plain = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         for i, c in enumerate(plain[: len(plain) - fixed]):
-            group, index = (-1, int(c)) if c in "0123456789" else _GROUP.get(c, (None, 0))
-            if group is not None:
-                radix = 10 if group < 0 else len(ALPHABETS[group])
-                value, size = value * radix + index, size * radix
-                places.append((i, "0123456789" if group < 0 else ALPHABETS[group]))
+            letters = "0123456789" if c in "0123456789" else neighbours(c) if c.isalpha() else ""
+            if letters:
+                value, size = value * len(letters) + letters.index(c), size * len(letters)
+                places.append((i, letters))
         shape = list(plain)
         for i, letters in places:
             shape[i] = letters[0]
@@ -116,7 +144,7 @@ class Surrogates:
                 local, _, domain = text.rpartition("@")
                 host, _, top = domain.rpartition(".")
                 return self._shaped(f"{local}@{host}", f"email.{top.lower()}") + f".{top}"
-            return re.sub("[^ -]+", lambda part: self._shaped(part[0], kind, 1), text)
+            return re.sub("[^ .-]+", lambda part: self._shaped(part[0], kind, int(len(part[0]) > 1 and canonical(part[0])[-1] in _GROUP)), text)
         if kind == "ip":
             value = self.permute(int.from_bytes(map(int, text.split("."))), 2**32, kind)
             return ".".join(map(str, value.to_bytes(4)))
@@ -144,7 +172,7 @@ class Surrogates:
         for start, end, kind in find_entities(text):
             entity = text[start:end]
             new = self.replace(kind, entity)
-            if used.setdefault((kind, new), entity) != entity:
+            if used.setdefault((kind, new), canonical(entity)) != canonical(entity):
                 raise ValueError(f"two entities of kind {kind} have one surrogate")
             out += [text[at:start], new]
             at = end
@@ -155,17 +183,26 @@ class Surrogates:
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps.
 
-    A name is recognized after a title; every other mention of one of its parts in the
-    text is an entity too, and parts next to each other are one.
+    A name is recognized after a title or an introduction, or as two words that an
+    address in the text joins (Anna Berg, anna.berg@...); every other mention of one of
+    its parts in the text is an entity too, and parts next to each other are one.
     """
     found = [(*match.span(), match.lastgroup) for match in PATTERN.finditer(text)]
-    names = {part.lower() for start, end, kind in found if kind == "name" for part in re.split("[ -]", text[start:end])} - _TITLES
-    if not names:
+    names = {part for start, end, kind in found if kind == "name" for part in re.split("[ .-]+", canonical(text[start:end])) if len(part) > 1} - _TITLES
+    owners = [set(re.split(r"[\W\d_]+", canonical(text[start:end]).split("@")[0])) for start, end, kind in found if kind == "email"]
+    owners = [parts for parts in owners if sum(len(part) > 1 for part in parts) > 1]
+    if not names and not owners:
         return found
+    words = [(*match.span(), canonical(match[0])) for match in MENTION.finditer(text)]
+    for (_, end, first), (start, _, last) in zip(words, words[1:], strict=False):
+        if text[end:start] == " " and first != last and any(first in parts and last in parts for parts in owners):
+            names |= {first, last}
+    han = [name for name in names if _HAN.fullmatch(name)]
+    if han:  # written without spaces, so a mention is no word of its own
+        words = sorted([w for w in words if not _HAN.search(w[2])] + [(*m.span(), m[0]) for m in re.finditer("|".join(sorted(han, key=len, reverse=True)), text)])
     starts, ends, mentions = [start for start, *_ in found], [0, *(end for _, end, _ in found)], []
-    for match in MENTION.finditer(text):
-        start, end = match.span()
-        if match[0].lower() in names and ends[bisect_right(starts, start)] <= start:
+    for start, end, word in words:
+        if word in names and ends[bisect_right(starts, start)] <= start:
             if mentions and text[mentions[-1][1] : start] in (" ", "-"):
                 start = mentions.pop()[0]
             mentions.append((start, end, "name"))
