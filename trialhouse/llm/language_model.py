@@ -69,7 +69,7 @@ def expected_tables(customers: np.ndarray, strength: np.ndarray | float, discoun
 
 def draws(keys: np.ndarray, turn: int) -> np.ndarray:
     """Numbers from 0 to 1 that depend on each key and the turn alone."""
-    return (mix(keys + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) * 2.0**-53
+    return (mix(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(11)) * 2.0**-53
 
 
 def sample_tables(customers: np.ndarray, fresh: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
