@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.identifiers import safe_identifier_col
-from trialhouse.operators import cleaning, deliveries, model, versions
+from trialhouse.operators import cleaning, deliveries, model, progress, versions
 from trialhouse.operators.ordering import with_global_position
 from trialhouse.plans.common import load_clean_export
 from trialhouse.plans.warehouse import PRODUCTION_SCHEMAS, deliveries_in_landing_order
@@ -27,6 +27,18 @@ def latest_trial_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.latest_versions(load_clean_export(spark, source_dir))
 
 
+def completion_date_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each trial's completion date moved while the registry updated it."""
+    return progress.completion_date_shifts(load_clean_export(spark, source_dir))
+
+
+def trial_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trials had each status after each delivery."""
+    clean = load_clean_export(spark, source_dir)
+    order = [(d.file_id, d.batch_no) for d in deliveries_in_landing_order(clean)]
+    return progress.trial_status_history(clean, spark.createDataFrame(order, "file_id bigint, batch_no int"))
+
+
 def upsert_trial_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge deliveries one by one, in landing order, into a current-trials table."""
     clean = load_clean_export(spark, source_dir)

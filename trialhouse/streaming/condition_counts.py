@@ -5,8 +5,9 @@ of distinct (condition, trial) pairs seen so far -- a streaming
 deduplication, kept in the state store and checkpointed -- followed by a
 count per condition.  Late deliveries are counted like any other: nothing is
 dropped for lateness.  Each micro-batch writes the complete count table to a
-folder of its own (a replayed batch writes a second, identical attempt and
-deletes nothing); the newest batch is the current answer.
+folder of its own and then notes it as finished (a replayed batch writes a second
+attempt and deletes nothing); the newest finished one is the current answer, so
+one that a stop left half written is never read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,13 @@ from trialhouse.operators.model import explode_list
 from trialhouse.sources.storage import is_missing_path
 
 
+FINISHED_SCHEMA = "batch bigint, attempt string"
+
+
+def snapshot_path(output_dir: str, batch: int, attempt: str) -> str:
+    return f"{output_dir}/counts/batch={batch}/attempt={attempt}"
+
+
 def condition_pairs(clean: DataFrame) -> DataFrame:
     """(condition_name, nct_number) for every condition item of a registry record."""
     items = explode_list(clean.where(F.col("nct_number").isNotNull()), "conditions")
@@ -39,14 +47,15 @@ def start_condition_counts(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; snapshots go to ``output_dir/batch=<id>/attempt=<a>``."""
+    """Start the stream over ``landing_dir``; snapshots go to ``output_dir/counts/batch=<id>/attempt=<a>``."""
     deliveries = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     pairs = condition_pairs(normalize_nulls(deliveries)).dropDuplicates(["condition_name", "nct_number"])
     counts = pairs.groupBy("condition_name").agg(F.count(F.lit(1)).alias("trial_count"))
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{output_dir}/batch={batch_id}/attempt={attempt}")
+        batch.write.mode("errorifexists").parquet(snapshot_path(output_dir, batch_id, attempt))
+        spark.createDataFrame([(batch_id, attempt)], FINISHED_SCHEMA).write.mode("append").parquet(f"{output_dir}/finished")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -58,13 +67,14 @@ def start_condition_counts(
 
 
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The count table written by the newest micro-batch."""
+    """The count table written by the newest finished micro-batch."""
+    schema = "condition_name string, trial_count bigint"
     try:
-        snapshots = spark.read.parquet(output_dir)
+        newest = spark.read.schema(FINISHED_SCHEMA).parquet(f"{output_dir}/finished").orderBy(F.col("batch").desc(), "attempt").first()
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
-        return spark.createDataFrame([], "condition_name string, trial_count bigint")
-    newest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("batch").desc()).first()
-    pick = (F.col("batch") == F.lit(newest.batch)) & (F.col("attempt") == F.lit(newest.attempt))
-    return snapshots.where(pick).select("condition_name", "trial_count")
+        newest = None
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(output_dir, newest.batch, newest.attempt))

@@ -3,7 +3,7 @@
 A delivery may arrive as any number of files, so the stream does not read those. It
 reads manifests: once all files of a delivery are in place, its sender adds a row
 that names their folder and the number of records. Each delivery is then read from its
-folder whole, compared with that number, and staged, checked and published whole or
+folder whole, without records of others that lie there, compared with that number, and staged, checked and published whole or
 not at all, oldest landing first.
 
 Which micro-batch brought a delivery is written down before it is published. The same
@@ -46,8 +46,8 @@ def publish_batch(warehouse: Warehouse, manifests: DataFrame, batch_id: int, sch
     for manifest in arrived:
         if manifest.file_id in done:
             continue
-        rows = spark.read.schema(schema).parquet(manifest.folder)
-        found = rows.where(F.col("file_id") == F.lit(manifest.file_id)).count()
+        rows = spark.read.schema(schema).parquet(manifest.folder).where(F.col("file_id") == F.lit(manifest.file_id))
+        found = rows.count()
         if found != manifest.records:
             raise IncompleteDeliveryError(f"delivery {manifest.file_id}: {manifest.records} records announced, {found} found")
         delivery = Delivery(manifest.file_id, manifest.landed_at, len(done) + len(outcomes) + 1)
