@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -134,6 +136,23 @@ def test_deliveries_add_only_new_rows_and_reruns_add_nothing(spark):
     assert failing(quality.check_results(wh.tables())) == set()
 
 
+def test_waiting_deliveries_are_one_load_with_the_outcomes_of_single_ones(spark):
+    """A repeated registry number is rejected as long as no earlier delivery published it."""
+    twice = GOLDEN_CSV + GOLDEN_CSV.splitlines()[1] + "\n"
+    texts = [twice, twice, twice, GOLDEN_CSV, twice]
+    raws = [golden_export(spark, t, file_id=n, landed_at=f"2024-0{n}-01 00:00:00") for n, t in enumerate(texts, 1)]
+    together, single = Warehouse(spark, fresh_root()), Warehouse(spark, fresh_root())
+    whole = reduce(DataFrame.unionByName, raws)
+    outcomes = together.run(whole)
+    assert [o["status"] for o in outcomes] == [REJECTED] * 3 + [PUBLISHED] * 2
+    assert len({o["load_id"] for o in outcomes}) == 1
+    one_by_one = [o for n in range(1, 6) for o in single.run(whole.where(F.col("file_id") <= n))]
+    figures = ("file_id", "batch_no", "status", "failed_checks", "trials_added", "rows_added")
+    assert [[o[f] for f in figures] for o in outcomes] == [[o[f] for f in figures] for o in one_by_one]
+    for t in together.tables():
+        assert as_multiset(together.table(t).collect()) == as_multiset(single.table(t).collect()), t
+
+
 @pytest.mark.parametrize("steps", [1, 3, 7, 9, 10, 12])
 def test_stop_at_any_step_then_restart_gives_the_same_tables(spark, steps):
     raw = three_deliveries(spark)

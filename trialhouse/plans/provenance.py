@@ -51,11 +51,11 @@ def yielded_rows(clean: DataFrame) -> DataFrame:
 
 def trace_rows(warehouse: Warehouse, raw: DataFrame, file_log: DataFrame) -> DataFrame:
     """Every production row with the delivery that appended it and the number of its records behind it."""
-    loads = warehouse.ledger().select("load_id", "file_id")
+    loads = warehouse.ledger().select("load_id", "batch_no", "file_id")
     published = reduce(DataFrame.unionByName, [
-        warehouse.table(t, with_load=True).select(F.lit(t).alias("table_name"), F.col(quality.TABLE_IDS[t]).alias("row_id"), "load_id")
+        warehouse.table(t, with_load=True).select(F.lit(t).alias("table_name"), F.col(quality.TABLE_IDS[t]).alias("row_id"), "load_id", "batch_no")
         for t in PRODUCTION_SCHEMAS
-    ]).join(loads, "load_id").drop("load_id")
+    ]).join(loads, ["load_id", "batch_no"]).drop("load_id", "batch_no")
     files = file_log.groupBy("file_id").agg(F.min(F.struct("file_name", "snapshot_date")).alias("file"))
     traced = published.join(yielded_rows(model.clean_export(raw)), ["file_id", "table_name", "row_id"]).join(files, "file_id", "left")
     return traced.select("table_name", "row_id", "file_id", "source_records", "file.file_name", "file.snapshot_date")
