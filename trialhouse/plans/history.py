@@ -2,15 +2,16 @@
 
 Current versions, merges of deliveries into a current-trials table, version
 history, what each delivery changes, conflicts, lateness, raw appends and
-exports.  Jobs that process deliveries one after another keep their table in
-a fresh folder under the shared checkpoint root and read each step back, so
-lineage never grows with the number of deliveries.
+exports.  Jobs that keep a table write it to a fresh folder under the shared
+checkpoint root.  They take all deliveries in one pass, with their place in
+landing order as a column, so the work grows with the records and not with the
+number of deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialhouse.functions.identifiers import safe_identifier_col
@@ -39,32 +40,27 @@ def trial_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return progress.trial_status_history(clean, spark.createDataFrame(order, "file_id bigint, batch_no int"))
 
 
+def with_batch_numbers(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """The records with ``batch_no``, the place of their delivery in landing order."""
+    order = deliveries.delivery_order(spark, deliveries_in_landing_order(clean))
+    return clean.join(F.broadcast(order), "file_id").select(*clean.columns, "batch_no")
+
+
 def upsert_trial_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge deliveries one by one, in landing order, into a current-trials table."""
-    clean = load_clean_export(spark, source_dir)
-    work = new_work_dir(spark, "current_trials")
-    current = versions.trial_versions(clean).limit(0)
-    for d in deliveries_in_landing_order(clean):
-        incoming = versions.trial_versions(clean.where(F.col("file_id") == F.lit(d.file_id)))
-        merged = versions.merge_newer_versions(current, incoming)
-        path = f"{work}/after_batch={d.batch_no}"
-        merged.write.mode("errorifexists").parquet(path)
-        current = spark.read.parquet(path)
-    return current.select(*versions.VERSION_COLUMNS)
+    """Merge deliveries, in landing order, into a current-trials table."""
+    clean = with_batch_numbers(spark, load_clean_export(spark, source_dir))
+    table = f"{new_work_dir(spark, 'current_trials')}/merged"
+    versions.merge_deliveries(versions.trial_versions(clean, extra=("batch_no",))).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table).where("is_current").select(*versions.VERSION_COLUMNS)
 
 
 def trial_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Version history with validity intervals, built delivery by delivery."""
-    clean = load_clean_export(spark, source_dir)
-    work = new_work_dir(spark, "trial_history")
-    history = versions.number_versions(versions.delivery_versions(clean).limit(0))
-    for d in deliveries_in_landing_order(clean):
-        incoming = versions.delivery_versions(clean.where(F.col("file_id") == F.lit(d.file_id)))
-        updated = versions.apply_delivery_to_history(history, incoming)
-        path = f"{work}/after_batch={d.batch_no}"
-        updated.write.mode("errorifexists").parquet(path)
-        history = spark.read.parquet(path)
-    return history.select("nct_number", "file_id", "version_no", "valid_from", "valid_to", "is_current")
+    """Version history with validity intervals over all deliveries."""
+    incoming = versions.delivery_versions(load_clean_export(spark, source_dir))
+    history = versions.number_versions(incoming.limit(0))
+    table = f"{new_work_dir(spark, 'trial_history')}/versions"
+    versions.apply_deliveries_to_history(history, incoming).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table).select("nct_number", "file_id", "version_no", "valid_from", "valid_to", "is_current")
 
 
 def delivery_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,22 +97,19 @@ def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_raw_batches(spark: SparkSession, clean: DataFrame, raw_dir: str) -> DataFrame:
-    """Append each delivery, in landing order, to one raw table; read it back.
+    """Append each delivery as a batch, numbered in landing order, to one raw table; read it back.
 
     The first append creates the table; later appends are laid out by the
     existing table's columns, so its schema never changes.
     """
-    columns = None
-    for d in deliveries_in_landing_order(clean):
-        batch = clean.where(F.col("file_id") == F.lit(d.file_id)).withColumn("batch_no", F.lit(d.batch_no))
-        if columns is None:
-            try:
-                columns = spark.read.parquet(raw_dir).columns
-            except AnalysisException as error:
-                if not is_missing_path(error):
-                    raise
-                columns = batch.columns
-        batch.select(*columns).write.mode("append").parquet(raw_dir)
+    batches = with_batch_numbers(spark, clean)
+    try:
+        columns = spark.read.parquet(raw_dir).columns
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        columns = batches.columns
+    batches.select(*columns).write.mode("append").parquet(raw_dir)
     return spark.read.parquet(raw_dir)
 
 
@@ -129,42 +122,47 @@ class DuplicateTrialError(RuntimeError):
     """One delivery holds two different rows for a new trial id."""
 
 
-def append_new_trial_rows(spark: SparkSession, clean_delivery: DataFrame, table_dir: str) -> int:
-    """Append a delivery's trials that are not in the table yet; rows appended."""
+def append_new_trial_rows(spark: SparkSession, batches: DataFrame, table_dir: str) -> int:
+    """Append the trials of numbered deliveries that are not in the table yet; rows appended.
+
+    Each trial comes from the first delivery that holds it. Keys are compared
+    with digests of the rows before anything is written.
+    """
     cols = [c.strip().split(" ")[0] for c in PRODUCTION_SCHEMAS["trial"].split(",")]
-    staged = model.fact_trial(clean_delivery).where(F.col("trial_id").isNotNull()).select(*cols).distinct()
+    staged = model.fact_trial(batches, by=("batch_no",)).where(F.col("trial_id").isNotNull()).select("batch_no", *cols)
     try:
         existing = spark.read.schema(PRODUCTION_SCHEMAS["trial"]).parquet(table_dir)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
         existing = spark.createDataFrame([], PRODUCTION_SCHEMAS["trial"])
-    clash = (
-        staged.select("trial_id", F.col("nct_number").alias("_staged"))
-        .join(existing.select("trial_id", "nct_number"), "trial_id")
-        .where(~F.col("_staged").eqNullSafe(F.col("nct_number")))
-        .first()
+    digests = staged.select("trial_id", "batch_no", "nct_number", cleaning.content_hash(cols).alias("_row"))
+    per_delivery = digests.groupBy("trial_id", "batch_no").agg(
+        F.min("nct_number").alias("_low"), F.max("nct_number").alias("_high"), (F.min("_row") != F.max("_row")).alias("_differ")
+    )
+    per_trial = per_delivery.groupBy("trial_id").agg(
+        F.min("_low").alias("_low"), F.max("_high").alias("_high"), F.min_by("_differ", "batch_no").alias("_differ")
     )
-    if clash is not None:
-        raise DuplicateTrialError(f"trial key {clash.trial_id} holds {clash.nct_number!r} and {clash._staged!r}")
-    new = staged.join(existing.select("trial_id"), "trial_id", "left_anti").cache()
-    twice = new.groupBy("trial_id").count().where(F.col("count") > 1).first()
-    if twice is not None:
-        new.unpersist()
-        raise DuplicateTrialError(f"delivery holds different rows for new trial key {twice.trial_id}")
-    added = new.count()
-    new.write.mode("append").parquet(table_dir)
-    new.unpersist()
-    return added
+    kept = existing.select("trial_id", F.col("nct_number").alias("_kept"))
+    numbers = F.array_distinct(F.array_compact(F.array("_kept", "_low", "_high")))
+    checked = per_trial.join(kept, "trial_id", "left").select("trial_id", numbers.alias("numbers"), (F.col("_kept").isNull() & F.col("_differ")).alias("twice"))
+    wrong = checked.where((F.size("numbers") > 1) | F.col("twice")).first()
+    if wrong is not None:
+        reason = f"holds {wrong.numbers}" if len(wrong.numbers) > 1 else "is new with different rows in one delivery"
+        raise DuplicateTrialError(f"trial key {wrong.trial_id} {reason}")
+    first = F.row_number().over(Window.partitionBy("trial_id").orderBy("batch_no"))
+    new = staged.join(existing.select("trial_id"), "trial_id", "left_anti").withColumn("_rn", first).where(F.col("_rn") == 1)
+    appended = Observation("appended")
+    new.select(*cols).observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_dir)
+    return appended.get["rows"]
 
 
 def append_new_trials(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trial table after publishing every delivery twice over: reruns add nothing."""
-    clean = load_clean_export(spark, source_dir)
+    batches = with_batch_numbers(spark, load_clean_export(spark, source_dir))
     table_dir = new_work_dir(spark, "trial_table")
     for _ in range(2):
-        for d in deliveries_in_landing_order(clean):
-            append_new_trial_rows(spark, clean.where(F.col("file_id") == F.lit(d.file_id)), table_dir)
+        append_new_trial_rows(spark, batches, table_dir)
     return spark.read.schema(PRODUCTION_SCHEMAS["trial"]).parquet(table_dir)
 
 

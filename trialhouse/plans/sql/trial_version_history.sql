@@ -1,7 +1,7 @@
 -- Version history of each trial with validity intervals.
 , v AS (
-    SELECT nct_number, file_id, any_value(landed_at) AS landed_at, max(last_update_posted_at) AS stamp
-    FROM typed WHERE nct_number IS NOT NULL GROUP BY nct_number, file_id
+    SELECT nct_number, file_id, landed_at, last_update_posted_at AS stamp
+    FROM (SELECT DISTINCT * FROM typed WHERE nct_number IS NOT NULL)
 )
 SELECT nct_number, file_id, CAST(row_number() OVER w AS INTEGER) AS version_no, stamp AS valid_from,
     lead(stamp) OVER w AS valid_to, row_number() OVER w = count(*) OVER (PARTITION BY nct_number) AS is_current
