@@ -29,3 +29,9 @@ def test_merges_write_only_newer_versions(spark):
     batches = versions.trial_versions(export(spark, MADE_UP).selectExpr("*", "int(file_id) AS batch_no"), extra=("batch_no",))
     written = sorted((r.nct_number, r.title, r.is_current) for r in versions.merge_deliveries(batches).collect())
     assert written == [("N1", "first", False), ("N1", "newer", True), ("N2", "another", True)]
+
+
+def test_different_records_of_one_delivery_are_versions_of_their_own(spark):
+    history = versions.number_versions(versions.delivery_versions(export(spark, MADE_UP)))
+    got = sorted((r.nct_number, r.version_no, r.file_id, r.is_current) for r in history.collect())
+    assert got == [("N1", 1, 2, False), ("N1", 2, 1, False), ("N1", 3, 3, True), ("N2", 1, 3, False), ("N2", 2, 3, True)]
