@@ -66,13 +66,16 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(r.path for r in listing.collect())
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_of: str | None = None) -> None:
     """Write a table as quoted CSV with a header; NULL becomes an empty field.
 
     Spaces around values are kept (Spark's writer would trim them by default).
+    With ``file_of`` each value of that column gets one file, in the folder
+    ``<column>=<value>``, and the column itself is left out.
     """
+    writer = df.write if file_of is None else df.repartition(file_of).write.partitionBy(file_of)
     (
-        df.write.mode("errorifexists")
+        writer.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
