@@ -45,14 +45,15 @@ def flag_repeated_records(raw: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") > 1).select("file_id", "nct_number", "copies")
 
 
-def infer_column_types(clean: DataFrame) -> DataFrame:
+def infer_column_types(clean: DataFrame, by: tuple = ()) -> DataFrame:
     """Storage type per text column: integer, bigint, double, boolean or string.
 
     One pass computes, for every column, whether all its non-NULL values fit
     each candidate type; the narrowest type that fits wins.  The single
-    aggregate row is then unpivoted into one row per column.
+    aggregate row is then unpivoted into one row per column.  With ``by`` the
+    types are chosen for each group on its own, in the same pass.
     """
-    string_cols = [f.name for f in clean.schema.fields if isinstance(f.dataType, StringType)]
+    string_cols = [f.name for f in clean.schema.fields if isinstance(f.dataType, StringType) and f.name not in by]
     aggs = []
     for c in string_cols:
         v = F.col(c)
@@ -65,7 +66,7 @@ def infer_column_types(clean: DataFrame) -> DataFrame:
         aggs.append(F.count(v).alias(f"{c}__n"))
         for t, ok in fits.items():
             aggs.append(F.bool_and(v.isNull() | ok).alias(f"{c}__{t}"))
-    row = clean.agg(*aggs)
+    row = clean.groupBy(*by).agg(*aggs)
 
     def storage_type(c: str) -> Column:
         out = F.when(F.col(f"{c}__n") == 0, F.lit("string"))
@@ -76,7 +77,7 @@ def infer_column_types(clean: DataFrame) -> DataFrame:
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), storage_type(c).alias("storage_type")) for c in string_cols]
     )
-    return row.select(F.inline(entries))
+    return row.select(*by, F.inline(entries))
 
 
 def cast_to_storage_types(clean: DataFrame, types: dict[str, str]) -> DataFrame:

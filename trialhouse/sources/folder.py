@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ from trialhouse.functions.identifiers import safe_column_names, safe_identifier
 from trialhouse.functions.missing import normalize_nulls
 from trialhouse.operators.cleaning import cast_to_storage_types, infer_column_types
 from trialhouse.sources.csv_files import FAILFAST, csv_reader, list_csv_files
-from trialhouse.sources.storage import is_missing_path
+from trialhouse.sources.storage import as_written, is_missing_path
 
 
 class EmptyFolderError(FileNotFoundError):
@@ -63,47 +64,69 @@ HOLDS = {
 }
 
 
-def land_csv_file(spark: SparkSession, path: str, raw_root: str, mode: str = FAILFAST) -> tuple[str, int, DataFrame]:
-    """Parse one CSV file once; its name, its record count and its rows, all text, as landed."""
-    file_name = path.rstrip("/").rsplit("/", 1)[-1]
-    parsed = csv_reader(spark, mode).csv(path)
-    clean = normalize_nulls(parsed.toDF(*safe_column_names(parsed.columns)))
-    parse = Observation(f"parse {file_name}")
-    landing = f"{raw_root.rstrip('/')}/_landing/{safe_identifier(file_name)}-{uuid.uuid4().hex[:12]}"
-    clean.observe(parse, F.count(F.lit(1)).alias("records")).write.mode("errorifexists").parquet(landing)
-    return file_name, parse.get["records"], spark.read.parquet(landing)
-
-
-def load_table(spark: SparkSession, paths: list[str], raw_root: str, mode: str = FAILFAST) -> list[dict]:
-    """Load all CSV files bound for one raw table; the reconciliation figures of each.
-
-    Column types are chosen over all the files together, and a column that some
+@dataclass(frozen=True)
+class LandedFile:
+    """A parsed CSV file: its name, record count and rows, all text."""
+
+    name: str
+    records: int
+    rows: DataFrame
+
+
+def land_csv_files(spark: SparkSession, paths: list[str], raw_root: str, mode: str = FAILFAST, side_by_side: int = 8) -> tuple[list[LandedFile], DataFrame]:
+    """Parse CSV files once, those with the same header together; the files, and all their rows with their ``_table``."""
+    with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+        headers = list(pool.map(lambda path: tuple(csv_reader(spark, mode).csv(path).columns), paths))
+    alike: dict[tuple, list[str]] = {}
+    for path, header in zip(paths, headers):
+        alike.setdefault(header, []).append(path)
+    files, everything = [], []
+    for header, own in alike.items():
+        parsed = csv_reader(spark, mode).csv(own).select("*", as_written("_metadata.file_name").alias("_file"))
+        clean = normalize_nulls(parsed.toDF(*safe_column_names(list(header)), "_file"))
+        parse = Observation(f"parse {uuid.uuid4().hex[:12]}")
+        landing = f"{raw_root.rstrip('/')}/_landing/{uuid.uuid4().hex[:12]}"
+        clean.observe(parse, F.count(F.lit(1)).alias("records")).write.mode("errorifexists").partitionBy("_file").parquet(landing)
+        landed = spark.read.schema(clean.schema).parquet(landing)
+        counts = {r._file: r["count"] for r in landed.groupBy("_file").count().collect()}
+        names = [path.rstrip("/").rsplit("/", 1)[-1] for path in own]
+        if sum(counts.get(name, 0) for name in names) != parse.get["records"]:
+            raise ReconciliationError(f"parsed {parse.get['records']} records but landed {sum(counts.values())}")
+        files += [LandedFile(name, counts.get(name, 0), landed.where(F.col("_file") == F.lit(name)).drop("_file")) for name in names]
+        tables = spark.createDataFrame([(name, safe_identifier(name)) for name in names], "_file string, _table string")
+        everything.append(landed.join(F.broadcast(tables), "_file").drop("_file"))
+    return sorted(files, key=lambda f: f.name), reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), everything)
+
+
+def load_table(spark: SparkSession, landed: list[LandedFile], types: dict[str, str], raw_root: str) -> list[dict]:
+    """Load the landed files bound for one raw table; the reconciliation figures of each.
+
+    Column ``types`` are chosen over all the files together, and a column that some
     lack is NULL there, so no value is lost. An existing table keeps its columns
     and types; files that do not fit them fail before anything is written.
     """
-    landed = [land_csv_file(spark, path, raw_root, mode) for path in paths]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [rows for *_, rows in landed])
-    types = {r.column_name: r.storage_type for r in infer_column_types(together).collect()}
-    target = f"{raw_root.rstrip('/')}/{safe_identifier(landed[0][0])}"
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [f.rows for f in landed])
+    target = f"{raw_root.rstrip('/')}/{safe_identifier(landed[0].name)}"
     existing = _existing_columns(spark, target)
     if existing is not None:
         filled = together.agg(*[F.count(c).alias(c) for c in together.columns]).first().asDict()
         kept = {f.name: f.dataType.simpleString() for f in existing.fields}
         wrong = [c for c, n in filled.items() if c not in kept or n and types[c] not in HOLDS.get(kept[c], ())]
         if wrong:
-            raise SchemaMismatchError(f"{', '.join(name for name, *_ in landed)}: {target} cannot hold columns {wrong}")
+            raise SchemaMismatchError(f"{', '.join(f.name for f in landed)}: {target} cannot hold columns {wrong}")
         columns = existing.fields
     else:
         columns = cast_to_storage_types(together, types).schema.fields
     report = []
-    for file_name, records, rows in landed:
-        typed = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns])
-        before = _row_count(spark, target)
+    before = 0 if existing is None else _row_count(spark, target)
+    for file in landed:
+        typed = file.rows.select(*[(F.col(f.name) if f.name in file.rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns])
         typed.write.mode("append").parquet(target)
-        written = _row_count(spark, target) - before
-        if written != records:
-            raise ReconciliationError(f"{file_name}: parsed {records} records but wrote {written} rows")
-        report.append({"file_name": file_name, "table_name": safe_identifier(file_name), "records_read": records, "rows_written": written})
+        after = _row_count(spark, target)
+        if after - before != file.records:
+            raise ReconciliationError(f"{file.name}: parsed {file.records} records but wrote {after - before} rows")
+        report.append({"file_name": file.name, "table_name": safe_identifier(file.name), "records_read": file.records, "rows_written": after - before})
+        before = after
     return report
 
 
@@ -112,20 +135,25 @@ def ingest_folder(
 ) -> DataFrame:
     """Load every CSV file of a folder into its raw table; one report row per file.
 
-    A multi-line CSV file is parsed by a single task, so files are loaded
-    side by side: up to ``concurrent_tables`` raw tables at once.  Files that
+    A multi-line CSV file is parsed by a single task, so all files are parsed
+    side by side in one job, and the types of all tables are chosen in another.
+    Then up to ``concurrent_tables`` raw tables are written at once.  Files that
     go to the same table load one after another, which keeps each file's
     count of written rows exact.
     """
     paths = list_csv_files(spark, folder)
     if not paths:
         raise EmptyFolderError(f"no CSV file to load in {folder}")
-    by_table: dict[str, list[str]] = {}
-    for path in paths:
-        by_table.setdefault(safe_identifier(path.rstrip("/").rsplit("/", 1)[-1]), []).append(path)
+    landed, rows = land_csv_files(spark, paths, raw_root, mode, concurrent_tables)
+    by_table: dict[str, list[LandedFile]] = {}
+    for file in landed:
+        by_table.setdefault(safe_identifier(file.name), []).append(file)
+    types: dict[str, dict[str, str]] = {table: {} for table in by_table}
+    for r in infer_column_types(rows, by=("_table",)).collect():
+        types[r["_table"]][r.column_name] = r.storage_type
 
     with ThreadPoolExecutor(max_workers=max(1, min(concurrent_tables, len(by_table)))) as pool:
-        loaded = list(pool.map(lambda own: load_table(spark, own, raw_root, mode), by_table.values()))
+        loaded = list(pool.map(lambda table: load_table(spark, by_table[table], types[table], raw_root), by_table))
     report = sorted((r for rows in loaded for r in rows), key=lambda r: r["file_name"])
     return spark.createDataFrame(
         [(r["file_name"], r["table_name"], r["records_read"], r["rows_written"]) for r in report],

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialhouse.plans.warehouse import Delivery, Warehouse
+from trialhouse.sources.storage import as_written
 
 MANIFEST_SCHEMA = "file_id bigint, landed_at timestamp_ntz, folder string, records bigint"
 
@@ -41,9 +42,7 @@ def read_deliveries(spark: SparkSession, manifests: list, schema) -> DataFrame:
     """The rows of all deliveries that the manifests name, each only from its own folder."""
     named = spark.createDataFrame([(m.file_id, m.folder) for m in manifests], "file_id bigint, _folder string")
     files = spark.read.schema(schema).parquet(*sorted({m.folder for m in manifests}))
-    # file paths come URL-encoded, with a plus sign left as it is
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rows = files.withColumn("_file", _folder_path(path)).join(F.broadcast(named), "file_id")
+    rows = files.withColumn("_file", _folder_path(as_written("_metadata.file_path"))).join(F.broadcast(named), "file_id")
     return rows.where(F.startswith("_file", _folder_path(F.col("_folder")))).select(files.columns)
 
 
