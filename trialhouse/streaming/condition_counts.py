@@ -44,11 +44,18 @@ def start_condition_counts(
     schema,
     checkpoint_dir: str,
     output_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; snapshots go to ``output_dir/counts/batch=<id>/attempt=<a>``."""
-    deliveries = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    """Start the stream over ``landing_dir``; snapshots go to ``output_dir/counts/batch=<id>/attempt=<a>``.
+
+    Each micro-batch takes all files that wait, or at most ``files_per_batch``: a snapshot
+    holds every condition, so its cost does not depend on how much a micro-batch brings.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    deliveries = reader.parquet(landing_dir)
     pairs = condition_pairs(normalize_nulls(deliveries)).dropDuplicates(["condition_name", "nct_number"])
     counts = pairs.groupBy("condition_name").agg(F.count(F.lit(1)).alias("trial_count"))
 
