@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from trialhouse.operators import versions
+from trialhouse.plans import history
 from trialhouse.sources.tables import EXPORT_COLUMNS
 
 
@@ -32,6 +33,13 @@ def test_merges_write_only_newer_versions(spark):
 
 
 def test_different_records_of_one_delivery_are_versions_of_their_own(spark):
-    history = versions.number_versions(versions.delivery_versions(export(spark, MADE_UP)))
-    got = sorted((r.nct_number, r.version_no, r.file_id, r.is_current) for r in history.collect())
+    numbered = versions.number_versions(versions.delivery_versions(export(spark, MADE_UP)))
+    got = sorted((r.nct_number, r.version_no, r.file_id, r.is_current) for r in numbered.collect())
     assert got == [("N1", 1, 2, False), ("N1", 2, 1, False), ("N1", 3, 3, True), ("N2", 1, 3, False), ("N2", 2, 3, True)]
+
+
+def test_trials_of_several_deliveries_are_appended_once(spark, tmp_path):
+    batches = export(spark, MADE_UP[:4]).selectExpr("*", "int(file_id) AS batch_no")
+    table = f"{tmp_path}/trials"
+    assert [history.append_new_trial_rows(spark, batches, table) for _ in range(2)] == [1, 0]
+    assert [r.title for r in spark.read.parquet(table).collect()] == ["first"]
