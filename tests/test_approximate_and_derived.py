@@ -119,6 +119,16 @@ def test_redaction_on_invented_personal_data(spark):
     assert out[3].title is None and out[3].redacted_values == 0
 
 
+def test_only_texts_with_a_personal_value_go_through_all_patterns(spark):
+    from trialhouse.functions.privacy import may_be_personal, personal_matches, redact_text
+
+    # made-up contact details, one kind each
+    texts = ["Mail roe@example.org", "Ask Mrs. Roe", "Fax 555 010 9999", "Drug: 2 mg (oral), Madrid 28001", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(may_be_personal(F.col("t")), personal_matches("t"), redact_text("t")).collect()
+    assert [tuple(r) for r in got] == [(True, 1, "Mail [email]"), (True, 1, "Ask [name]"), (True, 1, "[phone]"), (False, 0, texts[3]), (None, 0, None)]
+
+
 def test_encrypted_text_decrypts_with_the_key(spark):
     from trialhouse.functions.privacy import encrypt_text
 

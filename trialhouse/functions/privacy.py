@@ -29,13 +29,22 @@ REDACTIONS = (
 )
 
 
+def may_be_personal(c: Column) -> Column:
+    """False only for texts in which no pattern matches, which are most.
+
+    Every address holds an ``@``, and a search for that is much quicker than
+    the pattern, which starts anew at every letter.
+    """
+    return F.contains(c, F.lit("@")) | c.rlike(TITLED_NAME) | c.rlike(PHONE)
+
+
 def redact_text(col: Column | str) -> Column:
     """The text with e-mail addresses, titled names and phone numbers masked."""
     c = F.col(col) if isinstance(col, str) else col
     out = c
     for pattern, placeholder in REDACTIONS:
         out = F.regexp_replace(out, pattern, placeholder)
-    return out
+    return F.when(may_be_personal(c), out).otherwise(c)
 
 
 def personal_matches(col: Column | str) -> Column:
@@ -43,8 +52,8 @@ def personal_matches(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     total = F.lit(0)
     for pattern, _ in REDACTIONS:
-        total = total + F.coalesce(F.size(F.regexp_extract_all(c, F.lit(pattern), 0)), F.lit(0))
-    return total
+        total = total + F.size(F.regexp_extract_all(c, F.lit(pattern), 0))
+    return F.when(may_be_personal(c), total).otherwise(0)
 
 
 def secret_column(spark: SparkSession, key: bytes) -> Column:
