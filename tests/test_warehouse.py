@@ -72,6 +72,12 @@ def test_missing_dimension_row_gives_orphans(spark):
     assert [(r.child_table, r.child_column, r.orphan_rows) for r in orphans] == [("trial_country", "country_id", 2)]
 
 
+def test_orphans_are_counted_before_the_lookup(spark):
+    child = spark.createDataFrame([(1, 7), (1, 7), (1, 7), (2, 7), (1, 8), (1, None)], "g int, v bigint")
+    parent = spark.createDataFrame([(1, 8), (2, 7)], "g int, id bigint")
+    assert [tuple(r) for r in quality.orphan_counts(child, "v", parent, "id", by=("g",)).collect()] == [(1, 7, 3)]
+
+
 def test_null_dimension_name_passes_checks_but_breaks_constraints(spark):
     staged = model.staged_model(model.clean_export(golden_export(spark)))
     staged["phase"] = staged["phase"].withColumn(
