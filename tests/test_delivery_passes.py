@@ -6,6 +6,7 @@ from datetime import datetime
 
 from trialhouse.operators import versions
 from trialhouse.plans import history
+from trialhouse.plans.warehouse import Warehouse
 from trialhouse.sources.tables import EXPORT_COLUMNS
 
 
@@ -43,3 +44,13 @@ def test_trials_of_several_deliveries_are_appended_once(spark, tmp_path):
     table = f"{tmp_path}/trials"
     assert [history.append_new_trial_rows(spark, batches, table) for _ in range(2)] == [1, 0]
     assert [r.title for r in spark.read.parquet(table).collect()] == ["first"]
+
+
+def test_ids_published_before_are_found_once_per_load(spark, tmp_path):
+    raw = export(spark, [(1, "N1", "first", "March 1, 2023"), (2, "N1", "again", "May 1, 2023"), (2, "N2", "new", "May 1, 2023")])
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.run(raw.where("file_id = 1"))
+    (outcome,) = warehouse.run(raw)
+    known = spark.read.parquet(f"{tmp_path}/warehouse/checks/load_id={outcome['load_id']}/published_trial")
+    assert [r.trial_id for r in known.collect()] == [r.trial_id for r in warehouse.table("trial").where("nct_number = 'N1'").collect()]
+    assert sorted((r.nct_number, r.title) for r in warehouse.table("trial").collect()) == [("N1", "first"), ("N2", "new")]

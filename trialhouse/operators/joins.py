@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +19,3 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
-
-
-def broadcast_where_small(lookups: dict, max_rows: int = BROADCAST_ROW_LIMIT) -> dict:
-    """``broadcast_if_small`` for several lookups, counted together in one job."""
-    counts = reduce(
-        DataFrame.unionByName,
-        [df.limit(max_rows + 1).agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n")) for name, df in lookups.items()],
-    ).collect()
-    small = {r.name for r in counts if r.n <= max_rows}
-    return {name: F.broadcast(df) if name in small else df for name, df in lookups.items()}
