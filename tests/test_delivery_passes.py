@@ -46,6 +46,13 @@ def test_trials_of_several_deliveries_are_appended_once(spark, tmp_path):
     assert [r.title for r in spark.read.parquet(table).collect()] == ["first"]
 
 
+def test_deliveries_without_new_trials_are_told_by_their_keys(spark, tmp_path, monkeypatch):
+    batches = export(spark, MADE_UP[:4]).selectExpr("*", "int(file_id) AS batch_no")
+    assert history.append_new_trial_rows(spark, batches, f"{tmp_path}/trials") == 1
+    monkeypatch.setattr(history.model, "fact_trial", None)  # staging rows would fail
+    assert history.append_new_trial_rows(spark, batches, f"{tmp_path}/trials") == 0
+
+
 def test_ids_published_before_are_found_once_per_load(spark, tmp_path):
     raw = export(spark, [(1, "N1", "first", "March 1, 2023"), (2, "N1", "again", "May 1, 2023"), (2, "N2", "new", "May 1, 2023")])
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")

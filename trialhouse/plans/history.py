@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialhouse.functions.identifiers import safe_identifier_col
+from trialhouse.functions.keys import text_key
 from trialhouse.operators import cleaning, deliveries, model, progress, versions
 from trialhouse.operators.ordering import with_global_position
 from trialhouse.plans.common import load_clean_export
@@ -126,30 +127,34 @@ def append_new_trial_rows(spark: SparkSession, batches: DataFrame, table_dir: st
     """Append the trials of numbered deliveries that are not in the table yet; rows appended.
 
     Each trial comes from the first delivery that holds it. Keys are compared
-    with digests of the rows before anything is written.
+    first, so deliveries without a new trial cost a look at their registry
+    numbers only. New rows are compared by digest before anything is written.
     """
     cols = [c.strip().split(" ")[0] for c in PRODUCTION_SCHEMAS["trial"].split(",")]
-    staged = model.fact_trial(batches, by=("batch_no",)).where(F.col("trial_id").isNotNull()).select("batch_no", *cols)
     try:
         existing = spark.read.schema(PRODUCTION_SCHEMAS["trial"]).parquet(table_dir)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
         existing = spark.createDataFrame([], PRODUCTION_SCHEMAS["trial"])
-    digests = staged.select("trial_id", "batch_no", "nct_number", cleaning.content_hash(cols).alias("_row"))
-    per_delivery = digests.groupBy("trial_id", "batch_no").agg(
-        F.min("nct_number").alias("_low"), F.max("nct_number").alias("_high"), (F.min("_row") != F.max("_row")).alias("_differ")
-    )
-    per_trial = per_delivery.groupBy("trial_id").agg(
-        F.min("_low").alias("_low"), F.max("_high").alias("_high"), F.min_by("_differ", "batch_no").alias("_differ")
+    delivered = batches.where(F.col("nct_number").isNotNull()).groupBy(text_key("nct_number").alias("trial_id")).agg(
+        F.min("nct_number").alias("_low"), F.max("nct_number").alias("_high")
     )
     kept = existing.select("trial_id", F.col("nct_number").alias("_kept"))
     numbers = F.array_distinct(F.array_compact(F.array("_kept", "_low", "_high")))
-    checked = per_trial.join(kept, "trial_id", "left").select("trial_id", numbers.alias("numbers"), (F.col("_kept").isNull() & F.col("_differ")).alias("twice"))
-    wrong = checked.where((F.size("numbers") > 1) | F.col("twice")).first()
-    if wrong is not None:
-        reason = f"holds {wrong.numbers}" if len(wrong.numbers) > 1 else "is new with different rows in one delivery"
-        raise DuplicateTrialError(f"trial key {wrong.trial_id} {reason}")
+    compared = delivered.join(kept, "trial_id", "left").select("trial_id", numbers.alias("numbers"), F.col("_kept").isNull().alias("new"))
+    shared = F.max(F.when(F.size("numbers") > 1, F.struct("trial_id", "numbers"))).alias("shared")
+    found = compared.agg(F.count_if("new").alias("new"), shared).first()
+    if found.shared is not None:
+        raise DuplicateTrialError(f"trial key {found.shared.trial_id} holds {found.shared.numbers}")
+    if not found.new:
+        return 0
+    staged = model.fact_trial(batches, by=("batch_no",)).where(F.col("trial_id").isNotNull()).select("batch_no", *cols)
+    digests = staged.select("trial_id", "batch_no", cleaning.content_hash(cols).alias("_row")).join(kept, "trial_id", "left_anti")
+    per_delivery = digests.groupBy("trial_id", "batch_no").agg((F.min("_row") != F.max("_row")).alias("_differ"))
+    twice = per_delivery.groupBy("trial_id").agg(F.min_by("_differ", "batch_no").alias("_differ")).where("_differ").first()
+    if twice is not None:
+        raise DuplicateTrialError(f"trial key {twice.trial_id} is new with different rows in one delivery")
     first = F.row_number().over(Window.partitionBy("trial_id").orderBy("batch_no"))
     new = staged.join(existing.select("trial_id"), "trial_id", "left_anti").withColumn("_rn", first).where(F.col("_rn") == 1)
     appended = Observation("appended")
